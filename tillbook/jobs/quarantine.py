@@ -1,0 +1,17 @@
+"""Rejected feed messages, kept with their reason in a table named ``<feed>_quarantine``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillbook.schema import FEED_SCHEMAS
+from tillbook.sources.warehouse import Warehouse
+
+
+def quarantine(warehouse: Warehouse, feed: str, screened: DataFrame) -> None:
+    """Keep the messages that have a ``reject_reason``, each once however often it is delivered."""
+    table, columns = f"{feed}_quarantine", StructType.fromDDL(FEED_SCHEMAS[feed]).names
+    rejected = screened.where(F.isnotnull("reject_reason")).select(*columns, "reject_reason")
+    warehouse.append(table, warehouse.unseen(rejected, table, columns[0]))
