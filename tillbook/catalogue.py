@@ -1,0 +1,29 @@
+"""Every query and job that can be run by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+PACKAGES = ("tillbook.plans", "tillbook.jobs", "tillbook.streaming", "tillbook.models")
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take a session and a folder of tables and return a DataFrame."""
+    found = {}
+    for package in map(importlib.import_module, PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
+    return found
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    takes_tables = list(signature.parameters)[:2] in (["spark", "source"], ["spark", "data_dir"])
+    return takes_tables and signature.return_annotation == "DataFrame"

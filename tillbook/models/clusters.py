@@ -61,10 +61,10 @@ def _centres(rows: DataFrame, point: Sequence[Column], clusters: int, seed: int)
         return checkpoint(cells.select("features", "customers"))
 
     cells = pooled([F.floor(value * CELLS_PER_DEVIATION) for value in point])
-    cell_count = cells.count()
-    if cell_count == 0:
-        return [[0.0] * len(point)]
-    if cell_count < MIN_CELLS_PER_CLUSTER * clusters:
+    if cells.count() < MIN_CELLS_PER_CLUSTER * clusters:
         cells = pooled(point)
+        few = cells.head(clusters + 1)
+        if len(few) <= clusters:
+            return sorted(cell.features.tolist() for cell in few) or [[0.0] * len(point)]
     model = KMeans(k=clusters, weightCol="customers", seed=seed, maxIter=50, tol=0.01).fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -120,4 +120,5 @@ def _assign_slices(positioned: DataFrame, cuts: list[dict[str, str]]) -> DataFra
     for power in reversed(range(len(cuts).bit_length())):
         passed = F.get(cut_array, found + (2**power - 1)) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(passed, found + 2**power).otherwise(found))
-    return sliced
+    # The optimiser traces a join key back through projections, tripling it at every step, but stops at a generator.
+    return sliced.withColumn("_slice", F.explode(F.array(found))) if cuts else sliced
