@@ -10,8 +10,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, customer, input_rows, line, order, product, rows_of, run_sql
-from tests.support import stated_result, write_tables
+from tests.support import (
+    assert_same_rows,
+    customer,
+    input_rows,
+    line,
+    order,
+    product,
+    rows_of,
+    run_sql,
+    stated_result,
+    write_tables,
+)
 from tillbook.catalogue import find_queries
 from tillbook.models.churn import churn_scores
 from tillbook.models.clusters import customer_clusters

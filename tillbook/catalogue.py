@@ -25,5 +25,5 @@ def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    takes_tables = list(signature.parameters)[:2] in (["spark", "source"], ["spark", "data_dir"])
-    return takes_tables and signature.return_annotation == "DataFrame"
+    positional = [name for name, each in signature.parameters.items() if each.kind is not each.KEYWORD_ONLY]
+    return positional in (["spark", "source"], ["spark", "data_dir"]) and signature.return_annotation == "DataFrame"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, money, money_or_zero
+from tillbook.functions.money import EXACT, money, money_or_zero, money_sum
 
 
 def is_completed() -> Column:
@@ -33,6 +33,11 @@ def line_cost() -> Column:
     return F.expr("quantity * cost_price")
 
 
+def line_profit() -> Column:
+    """A line's unrounded value less its cost, rounded."""
+    return money(line_value() - line_cost())
+
+
 def exact_sum(value: Column | str) -> Column:
     """An unrounded sum, typed so that further arithmetic on it stays exact."""
     return F.sum(value).cast(EXACT)
@@ -45,7 +50,7 @@ def sum_if(condition: Column, value: str) -> Column:
 
 def orders_and_revenue() -> list[Column]:
     """Aggregates of order headers: ``orders`` counts them and ``revenue`` sums their totals."""
-    return [F.count("*").alias("orders"), money(F.sum("total_amount")).alias("revenue")]
+    return [F.count("*").alias("orders"), money_sum("total_amount").alias("revenue")]
 
 
 def payment_is(status: str) -> Column:
@@ -56,8 +61,8 @@ def payment_is(status: str) -> Column:
 def payment_totals() -> list[Column]:
     """Aggregates of payment rows, from which ``net_collected`` and ``payment_state`` follow."""
     return [
-        money_or_zero(sum_if(payment_is("PAID"), "amount")).alias("paid_amount"),
-        money_or_zero(sum_if(payment_is("REFUNDED"), "amount")).alias("refunded_amount"),
+        money_or_zero(money_sum("amount", where=payment_is("PAID"))).alias("paid_amount"),
+        money_or_zero(money_sum("amount", where=payment_is("REFUNDED"))).alias("refunded_amount"),
         F.bool_or(payment_is("PENDING")).alias("any_pending"),
         F.bool_or(payment_is("FAILED")).alias("any_failed"),
     ]

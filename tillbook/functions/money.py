@@ -27,6 +27,15 @@ def money_or_zero(value: Column | str) -> Column:
     return money(F.zeroifnull(value))
 
 
+def money_sum(amount: Column | str, where: Column | None = None) -> Column:
+    """Sum amounts that are whole cents, over the rows that meet ``where``; null if there is none.
+
+    The cents are added as 64-bit integers, which hold any ``MONEY`` value and take half the time of wide decimals.
+    """
+    cents = (_column(amount) * 100).cast("bigint")
+    return money(F.sum(cents if where is None else F.when(where, cents)) * Decimal("0.01"))
+
+
 def _quotient(dividend: Column | str, divisor: Column | str, places: int, factor: int = 1) -> Column:
     """``factor * dividend / divisor`` to ``places`` digits; null for a zero divisor.
 

@@ -12,7 +12,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import Baskets
 from tillbook.operators.latest import latest_per_key
 from tillbook.plans import facts
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
 
@@ -20,7 +20,7 @@ from tillbook.sources.warehouse import open_tables
 def _supports(tables: Tables) -> DataFrame:
     """For each known product that was ever ordered, the number of baskets it is in."""
     counts = tables.order_items.groupBy("product_id").agg(F.count_distinct("order_id").alias("support"))
-    return checkpoint(counts.join(tables.products, "product_id", "left_semi"))
+    return stage(counts.join(tables.products, "product_id", "left_semi"))
 
 
 def _rarest_first(supports: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import exact_sum, line_cost, line_discount, line_value
-from tillbook.functions.money import money, money_or_zero, percent, ratio
+from tillbook.functions.money import money, money_or_zero, money_sum, percent, ratio
 from tillbook.plans import facts
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
@@ -40,7 +40,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units, revenue, cost of goods and gross margin per category."""
     tables = open_tables(spark, source)
-    revenue, cost = exact_sum(line_value()), exact_sum(line_cost())
+    revenue, cost = exact_sum(line_value()), money_sum(line_cost())
     return (
         facts.in_completed_orders(facts.catalogued_lines(tables), tables)
         .groupBy("category")
@@ -131,7 +131,7 @@ def discount_bands(spark: SparkSession, source: Source) -> DataFrame:
             ratio(F.sum("quantity"), F.count("*"), 2).alias("avg_units_per_line"),
             money(revenue).alias("revenue"),
             money(F.sum(line_discount())).alias("discount_given"),
-            percent(revenue - exact_sum(line_cost()), revenue).alias("gross_margin_pct"),
+            percent(revenue - money_sum(line_cost()), revenue).alias("gross_margin_pct"),
         )
     )
 

@@ -13,14 +13,14 @@ from tillbook.functions.measures import (
     is_completed,
     line_cost,
     line_discount,
+    line_profit,
     line_total,
     line_value,
     orders_and_revenue,
     payment_outcome,
     payment_totals,
-    sum_if,
 )
-from tillbook.functions.money import money, money_or_zero, money_per, percent
+from tillbook.functions.money import money, money_or_zero, money_per, money_sum, percent
 from tillbook.sources.tables import Tables
 
 
@@ -83,7 +83,7 @@ def line_facts(tables: Tables) -> DataFrame:
             "discount_pct",
             line_total().alias("line_revenue"),
             money(line_cost()).alias("line_cost"),
-            money(line_value() - line_cost()).alias("line_profit"),
+            line_profit().alias("line_profit"),
             money(line_discount()).alias("line_discount"),
         )
     )
@@ -101,7 +101,7 @@ def order_facts(tables: Tables) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
-            money(F.sum(line_cost())).alias("cost"),
+            money_sum(line_cost()).alias("cost"),
         )
     )
     return (
@@ -130,16 +130,19 @@ def order_facts(tables: Tables) -> DataFrame:
 
 def product_facts(tables: Tables) -> DataFrame:
     """One row per product with its completed sales to known customers, summed from rounded lines."""
+    # A second distinct count would make Spark copy every line, so an order is counted by its first line instead.
+    place_in_order = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy("quantity"))
     sales = (
-        line_facts(tables)
-        .where(F.col("order_status") == "COMPLETED")
+        catalogued_lines(tables)
+        .join(of_known_customers(completed_orders(tables), tables), "order_id")
+        .withColumn("place_in_order", place_in_order)
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units_sold"),
-            F.count_distinct("order_id").alias("orders"),
+            F.count_if(F.col("place_in_order") == 1).alias("orders"),
             F.count_distinct("customer_id").alias("distinct_buyers"),
-            F.sum("line_revenue").alias("revenue"),
-            F.sum("line_profit").alias("gross_profit"),
+            money_sum(line_total()).alias("revenue"),
+            money_sum(line_profit()).alias("gross_profit"),
             percent(F.sum("discount_pct"), F.count("*")).alias("avg_discount_pct"),
             F.max("order_date").alias("last_sold_on"),
         )
@@ -167,7 +170,7 @@ def customer_facts(tables: Tables) -> DataFrame:
             F.count_if(is_completed()).alias("completed_orders"),
             F.count_if(F.col("status") == "CANCELLED").alias("cancelled_orders"),
             F.count_if(F.col("status") == "RETURNED").alias("returned_orders"),
-            sum_if(is_completed(), "total_amount").alias("revenue"),
+            money_sum("total_amount", where=is_completed()).alias("revenue"),
             F.min(completed_on).alias("first_order_date"),
             F.max(completed_on).alias("last_order_date"),
         )
@@ -246,5 +249,5 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 def line_sums(lines: DataFrame) -> DataFrame:
     """Per ``order_id``, the ``line_count`` and the ``line_sum`` that its stored total ought to equal."""
     return lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), money(F.sum(line_total())).alias("line_sum")
+        F.count("*").alias("line_count"), money_sum(line_total()).alias("line_sum")
     )

@@ -17,7 +17,7 @@ from tillbook.operators.combine import look_up, run_together
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordered import scan_in_order
 from tillbook.schema import FRACTION, ORDER_ITEMS, ORDER_STATUSES
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
 
@@ -40,8 +40,8 @@ def screen_status_updates(updates: DataFrame, tables: Tables) -> DataFrame:
     reason = F.when(F.isnull("stored_status"), "UNKNOWN_ORDER")
     reason = reason.when(_fails(F.col("new_status").isin(*ORDER_STATUSES)), "BAD_STATUS")
     return (
-        updates.dropDuplicates(["update_id"])
-        .join(look_up(statuses, updates, "order_id"), "order_id", "left")
+        updates.join(look_up(statuses, updates, "order_id"), "order_id", "left")
+        .distinct()
         .withColumn("reject_reason", reason)
     )
 
@@ -61,7 +61,7 @@ def screen_item_changes(changes: DataFrame, tables: Tables) -> DataFrame:
         .when(_fails(F.expr(" AND ".join(ORDER_ITEMS.rules.values()))), "BAD_VALUE")
     )
     return (
-        changes.dropDuplicates(["item_change_id"])
+        changes.distinct()
         .withColumn("discount_pct", F.zeroifnull("discount_pct").cast(FRACTION))
         .join(orders.withColumn("order_known", F.lit(True)), "order_id", "left")
         .join(products.withColumn("product_known", F.lit(True)), "product_id", "left")
@@ -82,9 +82,9 @@ def screen_price_changes(changes: DataFrame, tables: Tables) -> DataFrame:
         .when(F.col("valid_from") < PRICES_KNOWN_FROM, "BEFORE_HISTORY")
     )
     return (
-        changes.dropDuplicates(["price_change_id"])
+        changes.join(look_up(products, changes, "product_id"), "product_id", "left")
+        .distinct()
         .withColumn("valid_from", utc_date("changed_at"))
-        .join(look_up(products, changes, "product_id"), "product_id", "left")
         .withColumn("reject_reason", reason)
     )
 
@@ -111,7 +111,7 @@ def shipping_times(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     updates = checkpoint(accepted(screen_status_updates(tables.status_updates, tables)))
     moment = F.struct("changed_at", "update_id")
-    shipments = checkpoint(
+    shipments = stage(
         with_old_status(updates)
         .where(changes_status() & (F.col("new_status") == "SHIPPED"))
         .groupBy("order_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import is_completed, line_total, orders_and_revenue, payment_is
-from tillbook.functions.money import money, money_per, ratio
+from tillbook.functions.money import money_per, money_sum, ratio
 from tillbook.operators.combine import left_join_many
 from tillbook.plans import facts
 from tillbook.sources.tables import Source, Tables
@@ -86,7 +86,7 @@ def unusually_large_orders(spark: SparkSession, source: Source, *, times_average
     """Completed orders worth more than a multiple of the average one, and by how much they exceed the average."""
     tables = open_tables(spark, source)
     orders = facts.completed_orders(tables)
-    count, total = orders.agg(F.count("*"), F.zeroifnull(F.sum("total_amount"))).first()
+    count, total = orders.agg(F.count("*"), F.zeroifnull(money_sum("total_amount"))).first()
     # Totals are whole cents, so the threshold can be rounded down to cents, and as a constant it reaches the scan.
     threshold = (times_average * total * 100 // max(count, 1)).scaleb(-2)
     return (
@@ -104,8 +104,8 @@ def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("total_orders"),
         F.count(sale).alias("completed_orders"),
         F.count_distinct("customer_id").alias("buying_customers"),
-        money(F.sum(sale)).alias("revenue"),
-        money_per(F.sum(sale), F.count(sale)).alias("avg_order_value"),
+        money_sum(sale).alias("revenue"),
+        money_per(money_sum(sale), F.count(sale)).alias("avg_order_value"),
         F.min(sale).alias("smallest_order"),
         F.max(sale).alias("largest_order"),
         F.min("order_date").alias("first_order_date"),

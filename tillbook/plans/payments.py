@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.measures import payment_is, payment_totals, sum_if
-from tillbook.functions.money import money, money_or_zero, percent
+from tillbook.functions.measures import payment_is, payment_totals
+from tillbook.functions.money import money, money_or_zero, money_sum, percent
 from tillbook.plans import facts
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
@@ -48,7 +48,7 @@ def booked_vs_settled(spark: SparkSession, source: Source) -> DataFrame:
     bookings = (
         tables.order_headers.where(F.col("status").isin("SHIPPED", "COMPLETED"))
         .groupBy(month_of("order_date").alias("month"))
-        .agg(F.sum("total_amount").alias("booked"))
+        .agg(money_sum("total_amount").alias("booked"))
     )
     receipts = tables.payments.groupBy(month_of("payment_date").alias("month")).agg(*payment_totals())
     booked, cash = money_or_zero("booked"), money_or_zero(F.col("paid_amount") - F.col("refunded_amount"))
@@ -72,7 +72,7 @@ def payment_method_health(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("attempts"),
             *by_status,
             percent(F.count_if(payment_is("FAILED")), F.count("*"), 2).alias("failure_rate_pct"),
-            money(sum_if(payment_is("PAID"), "amount")).alias("collected"),
-            money(sum_if(payment_is("REFUNDED"), "amount")).alias("refunded_value"),
+            money_sum("amount", where=payment_is("PAID")).alias("collected"),
+            money_sum("amount", where=payment_is("REFUNDED")).alias("refunded_value"),
         )
     )

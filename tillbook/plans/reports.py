@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import is_completed, line_total, orders_and_revenue, sum_if
-from tillbook.functions.money import money, money_per, percent, ratio
+from tillbook.functions.money import money, money_per, money_sum, percent, ratio
 from tillbook.plans import facts
 from tillbook.schema import ANALYSIS_DATE
 from tillbook.sources.scratch import checkpoint
@@ -26,18 +26,19 @@ COVER_WITHOUT_DEMAND = 9999
 def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The business in one row: orders, revenue, profit, cancellation and return rates, and net cash."""
     orders, completed = F.count("*"), F.count_if(is_completed())
-    revenue, profit = sum_if(is_completed(), "total_amount"), sum_if(is_completed(), "gross_profit")
+    revenue = money_sum("total_amount", where=is_completed())
+    profit = money_sum("gross_profit", where=is_completed())
     return facts.order_facts(open_tables(spark, source)).agg(
         orders.alias("total_orders"),
         completed.alias("completed_orders"),
         F.count_distinct("customer_id").alias("buying_customers"),
-        money(revenue).alias("revenue"),
-        money(profit).alias("gross_profit"),
+        revenue.alias("revenue"),
+        profit.alias("gross_profit"),
         percent(profit, revenue).alias("gross_margin_pct"),
         money_per(revenue, completed).alias("avg_order_value"),
         percent(F.count_if(F.col("status") == "CANCELLED"), orders, 2).alias("cancellation_rate_pct"),
         percent(F.count_if(F.col("status") == "RETURNED"), orders, 2).alias("return_rate_pct"),
-        money(F.sum("net_collected")).alias("net_cash_collected"),
+        money_sum("net_collected").alias("net_cash_collected"),
     )
 
 
@@ -50,8 +51,8 @@ def category_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("products"),
             F.count_if(F.col("units_sold") > 0).alias("products_with_sales"),
             F.sum("units_sold").alias("units_sold"),
-            money(F.sum("revenue")).alias("revenue"),
-            money(F.sum("gross_profit")).alias("gross_profit"),
+            money_sum("revenue").alias("revenue"),
+            money_sum("gross_profit").alias("gross_profit"),
         )
         .withColumn("gross_margin_pct", percent("gross_profit", "revenue"))
         .withColumn("revenue_share_pct", facts.share_of_total("revenue"))
@@ -107,7 +108,7 @@ def customer_segments(spark: SparkSession, source: Source, *, as_of: date = ANAL
         .agg(
             F.count("*").alias("customers"),
             F.sum("completed_orders").alias("orders"),
-            money(F.sum("lifetime_revenue")).alias("revenue"),
+            money_sum("lifetime_revenue").alias("revenue"),
             F.sum("days_since_last_order").alias("idle_days"),
         )
         .select(
@@ -145,7 +146,7 @@ def city_performance(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("customers"),
             F.sum("completed_orders").alias("orders"),
-            money(F.sum("lifetime_revenue")).alias("revenue"),
+            money_sum("lifetime_revenue").alias("revenue"),
         )
         .where(F.col("orders") > 0)
         .withColumn("avg_order_value", money_per("revenue", "orders"))
@@ -156,7 +157,7 @@ def city_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def channel_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, customers, revenue, margin and share of revenue per sales channel."""
-    revenue, profit = F.sum("total_amount"), F.sum("gross_profit")
+    revenue, profit = money_sum("total_amount"), money_sum("gross_profit")
     return (
         facts.order_facts(open_tables(spark, source))
         .where(is_completed())
@@ -164,9 +165,9 @@ def channel_performance(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            money(revenue).alias("revenue"),
+            revenue.alias("revenue"),
             money_per(revenue, F.count("*")).alias("avg_order_value"),
-            money(profit).alias("gross_profit"),
+            profit.alias("gross_profit"),
             percent(profit, revenue).alias("gross_margin_pct"),
         )
         .withColumn("revenue_share_pct", facts.share_of_total("revenue"))
@@ -176,21 +177,23 @@ def channel_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def loss_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """What cancellations and returns cost in each category, also as a share of everything ordered in it."""
-    cancelled, returned = F.col("order_status") == "CANCELLED", F.col("order_status") == "RETURNED"
-    lost_value = sum_if(cancelled | returned, "value")
+    tables = open_tables(spark, source)
+    cancelled, returned = F.col("status") == "CANCELLED", F.col("status") == "RETURNED"
+    lost_value = money_sum("value", where=cancelled | returned)
     return (
-        facts.line_facts(open_tables(spark, source))
+        facts.catalogued_lines(tables)
+        .join(facts.of_known_customers(tables.order_headers, tables), "order_id")
         # Only lost orders are counted one by one; all the others collapse before the shuffle.
-        .groupBy("category", "order_status", F.when(cancelled | returned, F.col("order_id")))
-        .agg(F.sum("line_revenue").alias("value"))
+        .groupBy("category", "status", F.when(cancelled | returned, F.col("order_id")))
+        .agg(money_sum(line_total()).alias("value"))
         .groupBy("category")
         .agg(
             F.count_if(cancelled).alias("cancelled_orders"),
             F.count_if(returned).alias("returned_orders"),
-            money(sum_if(cancelled, "value")).alias("cancelled_value"),
-            money(sum_if(returned, "value")).alias("returned_value"),
-            money(lost_value).alias("total_lost_value"),
-            percent(lost_value, F.sum("value")).alias("loss_rate_pct"),
+            money_sum("value", where=cancelled).alias("cancelled_value"),
+            money_sum("value", where=returned).alias("returned_value"),
+            lost_value.alias("total_lost_value"),
+            percent(lost_value, money_sum("value")).alias("loss_rate_pct"),
         )
         .orderBy(F.desc_nulls_last("total_lost_value"), "category")
     )
@@ -205,7 +208,7 @@ def recent_90_days(spark: SparkSession, source: Source, *, as_of: date = ANALYSI
         .agg(
             *orders_and_revenue(),
             F.count_distinct("customer_id").alias("active_customers"),
-            money(F.sum("gross_profit")).alias("gross_profit"),
+            money_sum("gross_profit").alias("gross_profit"),
         )
         .select(
             F.lit(start).alias("window_start"),
@@ -263,7 +266,7 @@ def stockout_exposure(spark: SparkSession, source: Source, *, as_of: date = ANAL
         .groupBy("product_id")
         .agg(
             sum_if(F.col("order_date") >= as_of - RECENT_PERIOD, "quantity").alias("units_last_90d"),
-            money(F.sum(line_total())).alias("revenue"),
+            money_sum(line_total()).alias("revenue"),
         )
     )
     is_exposed = F.col("is_active") & (F.col("stock") == 0) & (F.col("units_last_90d") > 0)

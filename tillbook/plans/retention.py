@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, months_apart
 from tillbook.functions.measures import orders_and_revenue, sum_if
-from tillbook.functions.money import money, money_per, percent
+from tillbook.functions.money import money, money_per, money_sum, percent
 from tillbook.plans import facts
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
@@ -21,10 +21,10 @@ def _cohort_cells(tables: Tables) -> DataFrame:
     return (
         facts.completed_orders(tables)
         .groupBy("customer_id", month_of("order_date").alias("month"))
-        .agg(money(F.sum("total_amount")).alias("revenue"))
+        .agg(money_sum("total_amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_customers"), money(F.sum("revenue")).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue"))
         .withColumn("month_offset", months_apart("month", "cohort_month"))
     )
 
@@ -48,7 +48,7 @@ def first_vs_repeat(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.count("*").alias("customers"),
-            money(F.sum("revenue")).alias("revenue"),
+            money_sum("revenue").alias("revenue"),
         )
         .withColumn("avg_order_value", money_per("revenue", "orders"))
         .withColumn("revenue_share_pct", facts.share_of_total("revenue"))
@@ -66,7 +66,7 @@ def new_vs_returning(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("active_customers").alias("active_customers"),
             F.zeroifnull(sum_if(is_new, "active_customers")).alias("new_customers"),
             F.zeroifnull(sum_if(~is_new, "active_customers")).alias("returning_customers"),
-            money(F.sum("revenue")).alias("revenue"),
+            money_sum("revenue").alias("revenue"),
         )
     )
 

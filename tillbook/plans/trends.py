@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import orders_and_revenue
-from tillbook.functions.money import growth_percent, money, money_per
+from tillbook.functions.money import growth_percent, money, money_per, money_sum
 from tillbook.plans import facts
 from tillbook.plans.sql_functions import register_sql_functions
 from tillbook.sources.tables import Source
@@ -66,7 +66,7 @@ def yoy_growth(spark: SparkSession, source: Source) -> DataFrame:
     return (
         facts.completed_orders(open_tables(spark, source))
         .groupBy(F.year("order_date").cast("bigint").alias("yr"), F.month("order_date").cast("bigint").alias("mth"))
-        .agg(money(F.sum("total_amount")).alias("revenue"))
+        .agg(money_sum("total_amount").alias("revenue"))
         .withColumn("same_month_last_year", F.lag("revenue").over(Window.partitionBy("mth").orderBy("yr")))
         .withColumn("yoy_growth_pct", growth_percent("revenue", "same_month_last_year"))
     )

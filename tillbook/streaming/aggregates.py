@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import is_completed, payment_is, payment_outcome, payment_totals
-from tillbook.functions.money import money, money_per, percent
+from tillbook.functions.money import money, money_per, money_sum, percent
 from tillbook.streaming.runner import read_stream, run_stream
 
 MONTHLY_REVENUE = "live_monthly_revenue"
@@ -55,7 +55,7 @@ def stream_monthly_revenue(
         .agg(
             F.count("total_amount").alias("orders"),
             F.count("customer_id").alias("customers"),
-            money(F.sum("total_amount")).alias("revenue"),
+            money_sum("total_amount").alias("revenue"),
         )
         .withColumn("avg_order_value", money_per("revenue", "orders"))
     )
