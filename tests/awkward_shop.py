@@ -146,7 +146,7 @@ class _Generator(random.Random):
 
     def import_rows(self, stored: dict[str, list[tuple]]) -> list[tuple]:
         faults = ["", '""', " ", "-1", "0", "1.", "1e2", "+5", "1.234567", "2026-02-30", "2019-12-31", "TRUE", "yes"]
-        faults += ['a"b', '"a"b', "x" * 200, "9" * 20, "1,2", "007", "paid"]
+        faults += ['a"b', '"a"b', "x" * 200, "9" * 20, "1,2", "007", "paid", "0001-01-01", "1582-10-10"]
 
         def field(value) -> str:
             text = "" if value is None else str(value)

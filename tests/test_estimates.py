@@ -71,7 +71,8 @@ def test_approximate_scores_are_monotone_and_within_a_point_of_rank(spark, folde
     result = approx_rfm_scores(spark, folder).toArrow()
     assert_same_rows(result.select(MEASURES), stated_result(folder, "rfm_segments").select(MEASURES))
     rows = result.to_pandas().astype(float)
-    for merit, score in ((-rows.recency_days, rows.r_score), (rows.frequency, rows.f_score), (rows.monetary, rows.m_score)):
+    merits, scores = (-rows.recency_days, rows.frequency, rows.monetary), (rows.r_score, rows.f_score, rows.m_score)
+    for merit, score in zip(merits, scores):
         assert score.groupby(merit).nunique().max() == 1 and score.groupby(merit).max().is_monotonic_increasing
         assert (100 * (merit.rank(method="min") - 1) / len(rows) <= 20 * score + 1).all()
         assert (100 * merit.rank(method="max") / len(rows) >= 20 * score - 21).all()

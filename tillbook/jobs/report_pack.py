@@ -47,7 +47,7 @@ def export_report_pack(
 
     The new pack replaces an earlier one in a single commit. ``Warehouse.exports`` says where the current files are.
     """
-    with changing(spark, data_dir, output_dir) as warehouse, shared_views(warehouse):
+    with changing(spark, data_dir, output_dir) as warehouse, shared_facts(warehouse):
         builders = report_builders(as_of)
         exported = run_together(spark, *[partial(export_report, warehouse, *report) for report in builders.items()])
     return union_all(
@@ -69,8 +69,8 @@ def export_report(warehouse: Warehouse, name: str, build: Report) -> DataFrame:
 
 
 @contextmanager
-def shared_views(tables: Tables) -> Iterator[None]:
-    """Cache the three views that several reports are built on, so their joins run once for the whole pack."""
+def shared_facts(tables: Tables) -> Iterator[None]:
+    """Cache the three fact tables that several reports are built on, so their joins run once for the whole pack."""
     with ExitStack() as cached:
         for view in (facts.order_facts, facts.product_facts, facts.customer_facts):
             # A missing table is left for the reports that need it to raise.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_since
 from tillbook.plans import facts
 from tillbook.schema import ANALYSIS_DATE
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
 
@@ -63,7 +63,7 @@ def _features() -> list[Column]:
 
 def _learn(snapshot: DataFrame) -> Column:
     """Fit the model, and return it as an expression over a snapshot's columns."""
-    examples = checkpoint(
+    examples = stage(
         snapshot.select(F.array(*_features()).alias("features"), F.col("churned").cast("double").alias("label"))
     )
     count, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_since
 from tillbook.functions.measures import sum_if
 from tillbook.plans import facts
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
@@ -41,7 +41,7 @@ def demand_forecast(spark: SparkSession, source: Source, *, cutoff: date = date(
         .agg(*[sum_if(F.col("period") == number, "quantity").alias(name) for number, name in enumerate(columns)])
     )
     active = tables.products.where("is_active").select("product_id")
-    demand = checkpoint(active.join(sales, "product_id", "left").fillna(0))
+    demand = stage(active.join(sales, "product_id", "left").fillna(0))
 
     # Periods from before the shop's first sale say nothing about demand.
     totals = demand.agg(*map(F.sum, columns[1:])).first()

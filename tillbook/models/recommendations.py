@@ -11,7 +11,7 @@ from tillbook.operators.combine import run_together
 from tillbook.operators.itemsets import Baskets
 from tillbook.operators.ranking import number_rows
 from tillbook.plans import facts
-from tillbook.sources.scratch import checkpoint, stage
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
@@ -34,7 +34,7 @@ def cross_sell_recommendations(
     tables = open_tables(spark, source)
     orders = facts.of_known_customers(facts.completed_orders(tables).where(F.col("order_date") < cutoff), tables)
     purchases = facts.catalogued_lines(tables).join(orders, "order_id")
-    purchases = checkpoint(purchases.select("order_id", "customer_id", "product_id"))
+    purchases = stage(purchases.select("order_id", "customer_id", "product_id"))
 
     sales = purchases.groupBy("product_id").agg(
         F.count("*").alias("support"), F.count_distinct("customer_id").alias("buyers")
@@ -42,7 +42,7 @@ def cross_sell_recommendations(
     products, owned, order_count = run_together(
         spark,
         lambda: stage(tables.products.select("product_id", "is_active").join(sales, "product_id", "left").fillna(0)),
-        lambda: checkpoint(purchases.select("customer_id", "product_id").distinct()),
+        lambda: stage(purchases.select("customer_id", "product_id").distinct()),
         lambda: purchases.select("order_id").distinct().count(),
     )
     charts = number_rows(products.where("is_active"), "chart_place", [-F.col("buyers"), F.col("product_id")])
@@ -100,6 +100,7 @@ def _best_sellers(history: DataFrame, sizes: DataFrame, charts: DataFrame, count
     without laying the charts out per customer.
     """
     owned_places = history.join(charts, "product_id").where(F.col("chart_place") < F.col("products_owned") + count)
-    starts = sizes.select("customer_id", F.lit(0).alias("after")).union(owned_places.select("customer_id", "chart_place"))
+    tops = sizes.select("customer_id", F.lit(0).alias("after"))
+    starts = tops.union(owned_places.select("customer_id", "chart_place"))
     places = F.explode(F.sequence(F.col("after") + 1, F.col("after") + count)).alias("chart_place")
     return starts.select("customer_id", places).join(charts, "chart_place").select("customer_id", "product_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.toDF("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        merge = checkpoint(_merge_targets(edges, seed=len(merges)))
+        merge = stage(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges = checkpoint(
             edges.join(merge.toDF("a", "new_a"), "a")
@@ -32,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         followed = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
-    labels = checkpoint(labels)
-    components = checkpoint(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    labels = stage(labels)
+    components = stage(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return labels.join(components, "label").drop("label")
 
 

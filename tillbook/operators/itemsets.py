@@ -1,11 +1,11 @@
 """Exact counts of products that share orders, without pairing up everything in a huge order.
 
-Ordinary baskets are narrow, so pairing their lines yields a bounded number of rows per line. Wide baskets are
-handled by prefix filtering, as in set-similarity joins: a pair that must share ``min_count`` baskets cannot hide in
-``min_count - 1`` of them. Each product therefore sets its widest few baskets aside and seeks no partners in them.
-Only the partners it met elsewhere, and that can still reach ``min_count``, are looked up there afterwards. An
-order that holds the whole catalogue thus costs one lookup per candidate pair. The wide baskets that remain are cut
-into tiles, which are paired in different tasks.
+Orders are measured first. A narrow one has at most ``TILE_LINES`` lines, so it fits in a row and yields a bounded
+number of pairs per line. Wide ones go through prefix filtering, as in set-similarity joins: a pair that must share
+``min_count`` orders cannot hide in ``min_count - 1`` of them. Each product therefore sets its widest few orders
+aside and seeks no partners in them. Only the partners it met elsewhere, and that can still reach ``min_count``, are
+looked up there afterwards. An order that holds the whole catalogue thus costs one lookup per candidate pair. The
+wide orders that remain are cut into tiles, which are searched by different tasks.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.combine import run_together, union_all
-from tillbook.sources.scratch import checkpoint, stage
+from tillbook.sources.scratch import stage
 
-# A basket with more lines than this is wide, and is cut into tiles of about this many.
+# An order with more lines than this is wide, and is cut into tiles of about this many.
 TILE_LINES = 64
 
+_MEETING = ("order_id", "anchor", "partner", "partner_rank")
+
 
 class Baskets:
     """The order lines of some products, prepared for counting what shares at least ``min_count`` orders.
@@ -37,24 +39,32 @@ class Baskets:
         tile_lines: int = TILE_LINES,
     ):
         self.min_count = min_count
-        wide_orders = (
-            items.groupBy("order_id")
-            .agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
-            .where(F.col("tiles") > 1)
+        sizes = items.groupBy("order_id").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
+        ranked, wide_orders = run_together(
+            items.sparkSession, lambda: stage(ranks), lambda: stage(sizes.where(F.col("tiles") > 1))
+        )
+
+        collect = F.collect_list if count_repeats else F.collect_set
+        self._narrow_baskets = (
+            items.join(wide_orders, "order_id", "left_anti")
+            .join(ranked, "product_id")
+            .groupBy("order_id")
+            .agg(collect(F.struct("product_id", "rank")).alias("basket"))
+            .where(F.size("basket") > 1)
         )
-        ranked, wide = run_together(items.sparkSession, lambda: stage(ranks), lambda: stage(wide_orders))
-        # Tile 0 is never set aside. It takes the narrow baskets, and lines heavy enough to count more than once.
-        in_tile_zero = F.col("tiles").isNull() | (F.col("weight") > 1)
-        self._lines = stage(
-            items.groupBy("order_id", "product_id")
+
+        # Tile 0 is never set aside. It takes the lines that are heavy enough to count more than once.
+        tile = F.when(F.col("weight") > 1, 0).otherwise(1 + F.pmod(F.hash("product_id"), "tiles"))
+        self._wide_lines = stage(
+            items.join(wide_orders, "order_id")
+            .groupBy("order_id", "tiles", "product_id")
             .agg((F.count("*") if count_repeats else F.lit(1)).alias("weight"))
             .join(ranked, "product_id")
-            .join(wide, "order_id", "left")
-            .withColumn("tile", F.when(in_tile_zero, 0).otherwise(1 + F.pmod(F.hash("product_id"), "tiles")))
+            .withColumn("tile", tile)
         )
         widest_first = Window.partitionBy("product_id").orderBy(F.desc("tiles"), "order_id")
         self._set_aside = stage(
-            self._lines.where(F.col("tile") > 0)
+            self._wide_lines.where(F.col("tile") > 0)
             .withColumn("place", F.row_number().over(widest_first))
             .where(F.col("place") < min_count)
             .groupBy(F.col("product_id").alias("anchor"))
@@ -63,16 +73,7 @@ class Baskets:
 
     def frequent_pairs(self) -> DataFrame:
         """Every ``anchor`` and ``partner`` that are ``together`` at least ``min_count`` times."""
-        met = self._meetings().groupBy("anchor", "partner").agg(F.sum("weight").alias("met"))
-        return (
-            met.join(self._set_aside, "anchor", "left")
-            .where(F.col("met") + F.zeroifnull(F.array_size("set_aside")) >= self.min_count)
-            .withColumn("order_id", F.explode_outer("set_aside"))
-            .join(self._partners().where(F.col("tile") > 0), ["order_id", "partner"], "left")
-            .groupBy("anchor", "partner")
-            .agg((F.max("met") + F.count("tile")).alias("together"))
-            .where(F.col("together") >= self.min_count)
-        )
+        return self._count_pairs(self._meetings())
 
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Every set of two to ``max_size`` products, as ``members``, that at least ``min_count`` ``orders`` hold.
@@ -81,12 +82,19 @@ class Baskets:
         member make a candidate one larger. With rare products ranked first, a set has few possible extensions
         however wide the order is. Ranks must be distinct.
         """
-        pairs = stage(self.frequent_pairs())
+        meetings = stage(self._meetings())
+        pairs = stage(self._count_pairs(meetings))
+        looked_up = (
+            pairs.join(self._set_aside, "anchor")
+            .withColumn("order_id", F.explode("set_aside"))
+            .join(self._wide_partners().where(F.col("tile") > 0), ["order_id", "partner"])
+        )
         as_set = [F.array("anchor").alias("stem"), F.col("partner").alias("last")]
+        sightings = union_all(rows.select(*_MEETING) for rows in (meetings, looked_up))
+        sightings = sightings.select("order_id", *as_set, F.col("partner_rank").alias("rank"))
         levels = [pairs.select(*as_set, F.col("together").alias("orders"))]
-        sightings = self._sightings(pairs).select("order_id", *as_set, F.col("partner_rank").alias("rank"))
         for _ in range(2, max_size):
-            frequent = checkpoint(sightings.join(levels[-1], ["stem", "last"], "left_semi"))
+            frequent = stage(sightings.join(levels[-1], ["stem", "last"], "left_semi"))
             siblings = frequent.withColumnsRenamed({"last": "added", "rank": "added_rank"})
             sightings = (
                 frequent.join(siblings, ["order_id", "stem"])
@@ -98,33 +106,38 @@ class Baskets:
             levels.append(stage(counts.where(F.col("orders") >= self.min_count)))
         return union_all(levels).select(F.array_append("stem", F.col("last")).alias("members"), "orders")
 
-    def _partners(self) -> DataFrame:
-        partners = self._lines.select("order_id", "tile", "product_id", "rank", "weight")
+    def _wide_partners(self) -> DataFrame:
+        partners = self._wide_lines.select("order_id", "tile", "product_id", "rank", "weight")
         return partners.toDF("order_id", "tile", "partner", "partner_rank", "partner_weight")
 
     def _meetings(self) -> DataFrame:
-        """One row per order, anchor and partner, except in the tiles that the anchor has set aside."""
-        anchors = self._lines.withColumnRenamed("product_id", "anchor")
-        set_aside = self._set_aside.select("anchor", F.explode("set_aside").alias("order_id"))
-        in_further_tiles = (
-            anchors.where(F.col("tiles").isNotNull())
-            .join(set_aside, ["anchor", "order_id"], "left_anti")
-            .withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
+        """An anchor and a partner in one order, with a ``weight``, except where the anchor has set the order aside."""
+        in_narrow_orders = (
+            self._narrow_baskets.select("order_id", "basket", F.inline("basket").alias("anchor", "rank"))
+            .select("order_id", "anchor", "rank", F.inline("basket").alias("partner", "partner_rank"))
+            .withColumn("weight", F.lit(1))
         )
-        return (
-            anchors.withColumn("tile", F.lit(0))
-            .unionByName(in_further_tiles)
-            .join(self._partners(), ["order_id", "tile"])
-            .where(F.col("rank") < F.col("partner_rank"))
+        set_aside = F.array_contains("set_aside", F.col("order_id"))
+        in_wide_orders = (
+            self._wide_lines.withColumnRenamed("product_id", "anchor")
+            .join(self._set_aside, "anchor", "left")
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.when(set_aside, 0).otherwise(F.col("tiles")))))
+            .join(self._wide_partners(), ["order_id", "tile"])
             .withColumn("weight", F.col("weight") * F.col("partner_weight"))
         )
+        return union_all(
+            rows.where(F.col("rank") < F.col("partner_rank")).select(*_MEETING, "weight")
+            for rows in (in_narrow_orders, in_wide_orders)
+        )
 
-    def _sightings(self, pairs: DataFrame) -> DataFrame:
-        """Orders with an anchor and a partner in them; complete for the given pairs."""
-        columns = ("order_id", "anchor", "partner", "partner_rank")
-        looked_up = (
-            pairs.join(self._set_aside, "anchor")
-            .withColumn("order_id", F.explode("set_aside"))
-            .join(self._partners().where(F.col("tile") > 0), ["order_id", "partner"])
+    def _count_pairs(self, meetings: DataFrame) -> DataFrame:
+        met = meetings.groupBy("anchor", "partner").agg(F.sum("weight").alias("met"))
+        return (
+            met.join(self._set_aside, "anchor", "left")
+            .where(F.col("met") + F.zeroifnull(F.array_size("set_aside")) >= self.min_count)
+            .withColumn("order_id", F.explode_outer("set_aside"))
+            .join(self._wide_partners().where(F.col("tile") > 0), ["order_id", "partner"], "left")
+            .groupBy("anchor", "partner")
+            .agg((F.max("met") + F.count("tile")).alias("together"))
+            .where(F.col("together") >= self.min_count)
         )
-        return self._meetings().select(*columns).unionByName(looked_up.select(*columns))

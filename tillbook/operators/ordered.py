@@ -42,7 +42,7 @@ def scan_in_order(
     ``following`` give a value of the row before and after, null at the ends. Key, order and values must not be
     null, and key and order must be numeric and together unique.
 
-    ``rows`` is read several times, mostly for its order columns only; checkpoint it if it is costly to compute.
+    ``rows`` is read several times, mostly for its order columns only; stage it if it is costly to compute.
     """
     running, previous, following = running or {}, previous or {}, following or {}
     group = [key] if key else []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import scan_in_order
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column], after: int = 0) -> DataFrame:
@@ -27,7 +27,7 @@ def descending_levels(rows: DataFrame, value: str) -> DataFrame:
     Counting from the largest value, ``dense_rank`` numbers the levels, and ``cumulative_rows`` and
     ``cumulative_value`` are the count and the sum of all rows with at least this value.
     """
-    levels = checkpoint(rows.groupBy(value).agg(F.count("*").alias("peers"), F.sum(value).alias("_sum")))
+    levels = stage(rows.groupBy(value).agg(F.count("*").alias("peers"), F.sum(value).alias("_sum")))
     running = {"dense_rank": F.lit(1), "cumulative_rows": F.col("peers"), "cumulative_value": F.col("_sum")}
     return scan_in_order(levels, [-F.col(value)], running=running).drop("_sum")
 

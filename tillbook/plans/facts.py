@@ -59,73 +59,25 @@ def in_completed_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     return lines.join(completed_orders(tables), "order_id", "left_semi")
 
 
-def line_facts(tables: Tables) -> DataFrame:
-    """One row per line whose order, customer and product are known, with its four amounts each rounded."""
-    return (
+def with_line_costs(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The orders that have a line with a known product, with those lines' count, units and cost, and the profit."""
+    lines = (
         catalogued_lines(tables)
-        .join(with_customer(tables.order_headers, tables), "order_id")
-        .select(
-            "order_item_id",
-            "order_id",
-            "order_date",
-            month_of("order_date").alias("order_month"),
-            F.col("status").alias("order_status"),
-            "channel",
-            "customer_id",
-            "customer_name",
-            "city",
-            "state",
-            "product_id",
-            "product_name",
-            "category",
-            "quantity",
-            "unit_price",
-            "discount_pct",
-            line_total().alias("line_revenue"),
-            money(line_cost()).alias("line_cost"),
-            line_profit().alias("line_profit"),
-            money(line_discount()).alias("line_discount"),
-        )
+        .groupBy("order_id")
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), money_sum(line_cost()).alias("cost"))
     )
+    return orders.join(lines, "order_id").withColumn("gross_profit", money(F.col("total_amount") - F.col("cost")))
 
 
-def order_facts(tables: Tables) -> DataFrame:
-    """One row per order that has a known customer and a line with a known product.
+def with_payments(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The orders with their ``payment_outcome``. Payments are summed per order first, so no order is multiplied."""
+    payments = tables.payments.groupBy("order_id").agg(*payment_totals())
+    return orders.join(payments, "order_id", "left").select(*orders.columns, *payment_outcome())
 
-    Lines and payments are each reduced to one row per order before the join, so neither multiplies the other, and
-    a query that uses no payment column never reads the payments.
-    """
-    lines = (
-        catalogued_lines(tables)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units"),
-            money_sum(line_cost()).alias("cost"),
-        )
-    )
-    return (
-        with_customer(tables.order_headers, tables)
-        .join(lines, "order_id")
-        .join(tables.payments.groupBy("order_id").agg(*payment_totals()), "order_id", "left")
-        .select(
-            "order_id",
-            "order_date",
-            month_of("order_date").alias("order_month"),
-            "status",
-            "channel",
-            "customer_id",
-            "customer_name",
-            "city",
-            "state",
-            "line_count",
-            "units",
-            "total_amount",
-            "cost",
-            money(F.col("total_amount") - F.col("cost")).alias("gross_profit"),
-            *payment_outcome(),
-        )
-    )
+
+def order_facts(tables: Tables) -> DataFrame:
+    """One row per order that has a known customer and a line with a known product."""
+    return with_line_costs(of_known_customers(tables.order_headers, tables), tables)
 
 
 def product_facts(tables: Tables) -> DataFrame:

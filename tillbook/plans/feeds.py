@@ -17,7 +17,7 @@ from tillbook.operators.combine import look_up, run_together
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordered import scan_in_order
 from tillbook.schema import FRACTION, ORDER_ITEMS, ORDER_STATUSES
-from tillbook.sources.scratch import checkpoint, stage
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
 
@@ -109,7 +109,7 @@ def changes_status() -> Column:
 def shipping_times(spark: SparkSession, source: Source) -> DataFrame:
     """When each order first changed to shipped, how long that took, and when it was next completed."""
     tables = open_tables(spark, source)
-    updates = checkpoint(accepted(screen_status_updates(tables.status_updates, tables)))
+    updates = stage(accepted(screen_status_updates(tables.status_updates, tables)))
     moment = F.struct("changed_at", "update_id")
     shipments = stage(
         with_old_status(updates)

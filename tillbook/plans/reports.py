@@ -11,7 +11,7 @@ from tillbook.functions.measures import is_completed, line_total, orders_and_rev
 from tillbook.functions.money import money, money_per, money_sum, percent, ratio
 from tillbook.plans import facts
 from tillbook.schema import ANALYSIS_DATE
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
@@ -25,10 +25,11 @@ COVER_WITHOUT_DEMAND = 9999
 
 def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The business in one row: orders, revenue, profit, cancellation and return rates, and net cash."""
+    tables = open_tables(spark, source)
     orders, completed = F.count("*"), F.count_if(is_completed())
     revenue = money_sum("total_amount", where=is_completed())
     profit = money_sum("gross_profit", where=is_completed())
-    return facts.order_facts(open_tables(spark, source)).agg(
+    return facts.with_payments(facts.order_facts(tables), tables).agg(
         orders.alias("total_orders"),
         completed.alias("completed_orders"),
         F.count_distinct("customer_id").alias("buying_customers"),
@@ -271,7 +272,7 @@ def stockout_exposure(spark: SparkSession, source: Source, *, as_of: date = ANAL
     )
     is_exposed = F.col("is_active") & (F.col("stock") == 0) & (F.col("units_last_90d") > 0)
     listed = ("product_id", "product_name", "units_last_90d", "revenue")
-    products = checkpoint(sales.join(tables.products, "product_id").select(*listed, is_exposed.alias("exposed")))
+    products = stage(sales.join(tables.products, "product_id").select(*listed, is_exposed.alias("exposed")))
     total, exposed = products.agg(F.sum("revenue"), sum_if(F.col("exposed"), "revenue")).first()
     return products.where("exposed").select(
         *listed,

@@ -35,16 +35,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for results that several branches or iterations read."""
+    """Compute ``rows`` once and cut their lineage, for the state that a loop hands to its next pass."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, for results that are joined to much larger tables.
+    """Compute ``rows`` once into a Parquet table, for results that are read several times or joined to large tables.
 
-    Spark knows a written table's true size. It broadcasts the rows if they are under its threshold, which spares
-    the other side a shuffle, and otherwise plans a shuffle join whose hot keys it is free to split.
+    Later passes read only the columns they need, and Spark knows the table's true size. It broadcasts the rows if
+    they are under its threshold, which spares the other side of a join its shuffle, and otherwise plans a shuffle
+    join whose hot keys it is free to split. It can do neither for an aggregate that feeds a join directly.
     """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)

@@ -29,8 +29,8 @@ from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
 from tillbook.sources import files, scratch
 from tillbook.sources.tables import Source, Tables
 
-# Beyond this many patches a table's patches are merged into one, which keeps reads cheap under a stream.
-MAX_PATCHES = 16
+# Beyond this many, a table's patches or appended folders are merged into one, which keeps reads cheap under a stream.
+MAX_INCREMENTS = 16
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,10 @@ class Warehouse(Tables):
             # A patch may have deleted an earlier row with the same key, and would hide the new one too.
             self.upsert(name, rows, entry.key)
             return
-        folder = self._write(name, _declared_columns(name, rows))
-        self._change(name, entry, folders=[*entry.folders, folder])
+        rows, earlier = _declared_columns(name, rows), entry.folders
+        if len(earlier) > MAX_INCREMENTS:
+            rows, earlier = self.spark.read.schema(entry.ddl).parquet(*earlier[1:]).unionByName(rows), earlier[:1]
+        self._change(name, entry, folders=[*earlier, self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> None:
         """Insert or replace rows by ``key``, which is unique and never null in ``rows``.
@@ -118,7 +120,7 @@ class Warehouse(Tables):
         marks = [(F.lit(False) if delete_if is None else delete_if).alias("_deleted")]
         patch = _declared_columns(name, rows, *marks, F.lit(entry.revision).cast("bigint").alias("_revision"))
         earlier = entry.patches
-        if len(earlier) >= MAX_PATCHES:
+        if len(earlier) >= MAX_INCREMENTS:
             patch, earlier = latest_per_key(self._read_patches(entry).unionByName(patch), key, ["_revision"]), ()
         self._change(name, entry, patches=[*earlier, self._write(name, patch)], key=list(key))
 

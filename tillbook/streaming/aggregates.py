@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import is_completed, payment_is, payment_outcome, payment_totals
 from tillbook.functions.money import money, money_per, money_sum, percent
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import read_stream, run_stream
 
 MONTHLY_REVENUE = "live_monthly_revenue"
@@ -24,15 +25,10 @@ DAILY_CASH = "live_daily_cash"
 def _maintain(
     totals: DataFrame, table: str, key: Sequence[str], data_dir: str, output_dir: str | None, every: str | None
 ) -> DataFrame:
-    warehouse = run_stream(
-        totals,
-        lambda warehouse, changed: warehouse.upsert(table, changed, key),
-        table=table,
-        data_dir=data_dir,
-        output_dir=output_dir,
-        every=every,
-    )
-    return warehouse.read(table)
+    def upsert(warehouse: Warehouse, changed: DataFrame) -> None:
+        warehouse.upsert(table, changed, key)
+
+    return run_stream(totals, upsert, table, data_dir, output_dir, every).read(table)
 
 
 def stream_monthly_revenue(

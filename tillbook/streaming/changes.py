@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money
 from tillbook.jobs import lines, ordering, prices, statuses
+from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.runner import read_stream, run_stream
+from tillbook.streaming.runner import BatchHandler, read_stream, run_stream
+
+
+def _merge_feed(
+    feed: DataFrame, merge: BatchHandler, table: str, data_dir: str, output_dir: str | None, every: str | None
+) -> Warehouse:
+    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+        # A merge reads its batch many times, and runs in the caller's session with its adaptive planning.
+        merge(warehouse, stage(batch, reader=warehouse.spark))
+
+    return run_stream(feed, apply, table, data_dir, output_dir, every)
 
 
 def stream_place_orders(
@@ -28,14 +39,8 @@ def stream_place_orders(
     Scarce stock goes to earlier batches first, and within a batch to earlier requests. Returns every request, with
     its price if it was valid, whether or not the stock sufficed.
     """
-    warehouse = run_stream(
-        read_stream(spark, data_dir, "order_requests", files_per_batch),
-        ordering.place_requests,
-        table=ordering.DECISIONS,
-        data_dir=data_dir,
-        output_dir=output_dir,
-        every=every,
-    )
+    feed = read_stream(spark, data_dir, "order_requests", files_per_batch)
+    warehouse = _merge_feed(feed, ordering.place_requests, ordering.DECISIONS, data_dir, output_dir, every)
     return warehouse.read(ordering.DECISIONS).select(
         "request_id",
         F.col("outcome").isin("PLACED", "OUT_OF_STOCK").alias("is_valid"),
@@ -56,18 +61,12 @@ def stream_status_audit(
 ) -> DataFrame:
     """Keep the orders' statuses and their audit history current; returns where each updated order stands."""
 
-    def apply(warehouse: Warehouse, updates: DataFrame) -> None:
+    def merge(warehouse: Warehouse, updates: DataFrame) -> None:
         progress = statuses.log_status_updates(warehouse, updates, user)
         statuses.set_statuses(warehouse, progress.withColumnRenamed("status", "new_status"))
 
-    warehouse = run_stream(
-        read_stream(spark, data_dir, "status_updates", files_per_batch),
-        apply,
-        table=statuses.PROGRESS,
-        data_dir=data_dir,
-        output_dir=output_dir,
-        every=every,
-    )
+    feed = read_stream(spark, data_dir, "status_updates", files_per_batch)
+    warehouse = _merge_feed(feed, merge, statuses.PROGRESS, data_dir, output_dir, every)
     return warehouse.read(statuses.PROGRESS).drop("opening_status")
 
 
@@ -83,14 +82,8 @@ def stream_order_totals(
 
     Returns every order's total and whether an edit has touched it.
     """
-    warehouse = run_stream(
-        read_stream(spark, data_dir, "item_changes", files_per_batch),
-        lines.merge_lines_and_totals,
-        table=lines.REFRESHED_TOTALS,
-        data_dir=data_dir,
-        output_dir=output_dir,
-        every=every,
-    )
+    feed = read_stream(spark, data_dir, "item_changes", files_per_batch)
+    warehouse = _merge_feed(feed, lines.merge_lines_and_totals, lines.REFRESHED_TOTALS, data_dir, output_dir, every)
     return warehouse.order_headers.join(warehouse.read(lines.REFRESHED_TOTALS), "order_id", "left").select(
         "order_id", F.isnotnull("new_total").alias("touched"), money("total_amount").alias("total_amount")
     )
@@ -105,14 +98,8 @@ def stream_price_history(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the catalogue's prices and their history current; returns each product's last two prices."""
-    warehouse = run_stream(
-        read_stream(spark, data_dir, "price_changes", files_per_batch),
-        prices.merge_price_changes,
-        table=prices.HISTORY,
-        data_dir=data_dir,
-        output_dir=output_dir,
-        every=every,
-    )
+    feed = read_stream(spark, data_dir, "price_changes", files_per_batch)
+    warehouse = _merge_feed(feed, prices.merge_price_changes, prices.HISTORY, data_dir, output_dir, every)
     current = warehouse.read(prices.HISTORY).where("is_current")
     predecessors = warehouse.read(prices.HISTORY).select(
         "product_id", (F.col("version_no") + 1).alias("version_no"), F.col("price").alias("previous_price")

@@ -10,6 +10,8 @@ from tillbook.schema import INPUT_SCHEMAS
 from tillbook.sources import files, scratch
 from tillbook.sources.warehouse import Warehouse, changing
 
+BatchHandler = Callable[[Warehouse, DataFrame], None]
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``<data_dir>/<name>.parquet``, which is a folder that files arrive in or a single file."""
@@ -22,13 +24,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def run_stream(
-    rows: DataFrame,
-    apply: Callable[[Warehouse, DataFrame], None],
-    *,
-    table: str,
-    data_dir: str,
-    output_dir: str | None,
-    every: str | None,
+    rows: DataFrame, apply: BatchHandler, table: str, data_dir: str, output_dir: str | None, every: str | None
 ) -> Warehouse:
     """Call ``apply`` and commit for each micro-batch, then return the warehouse.
 
@@ -40,8 +36,7 @@ def run_stream(
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         with changing(spark, data_dir, folder) as warehouse:
-            # Staging evaluates the batch once, and hands it to the caller's session and its adaptive planning.
-            apply(warehouse, scratch.stage(batch, reader=spark))
+            apply(warehouse, batch)
 
     query = (
         rows.writeStream.outputMode("update")
