@@ -11,10 +11,12 @@ alone, and a retried task finds the same slices. A poor sample costs balance, ne
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -46,8 +48,7 @@ def scan_in_order(
     """
     running, previous, following = running or {}, previous or {}, following or {}
     group = [key] if key else []
-    parts = [part.alias(f"part{index}") for index, part in enumerate([*map(F.col, group), *order])]
-    positioned = rows.withColumn("_position", F.struct(*parts))
+    positioned = _with_position(rows, [*map(F.col, group), *order])
     cuts = _cut_points(positioned, slices, keyed=bool(group))
     sliced = _assign_slices(positioned, cuts)
 
@@ -85,6 +86,32 @@ def scan_in_order(
     )
 
 
+def rows_at(rows: DataFrame, order: Sequence[Column], places: Sequence[int]) -> list[Row]:
+    """Fetch the rows at a few given places, counted from 1, in a unique numeric ``order``.
+
+    Counting the slices tells which of them hold those places, and only these are shuffled and sorted.
+    """
+    if not places:
+        return []
+    positioned = _with_position(rows, order)
+    sliced = _assign_slices(positioned, _cut_points(positioned, slices=None, keyed=False))
+    numbers, sizes = zip(*sorted(sliced.groupBy("_slice").count().collect()))
+    rows_before = list(accumulate(sizes, initial=0))
+    holders = [bisect_left(rows_before, place) - 1 for place in places]
+    wanted = [(numbers[holder], place - rows_before[holder]) for holder, place in zip(holders, places)]
+    picked = (
+        sliced.where(F.col("_slice").isin([number for number, _ in wanted]))
+        .withColumn("_spot", F.array("_slice", F.row_number().over(Window.partitionBy("_slice").orderBy(*order))))
+        .where(F.col("_spot").isin([F.lit(list(spot)) for spot in wanted]))
+    )
+    found = {tuple(spot): row for spot, row in picked.select("_spot", F.struct(*rows.columns)).collect()}
+    return [found[spot] for spot in wanted]
+
+
+def _with_position(rows: DataFrame, parts: Sequence[Column]) -> DataFrame:
+    return rows.withColumn("_position", F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)]))
+
+
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ordered import scan_in_order
+from tillbook.operators.ordered import rows_at, scan_in_order
 from tillbook.sources.scratch import stage
 
 
@@ -53,28 +53,34 @@ def tile_ends(row_count: int, tiles: int) -> list[int]:
     return [tile * size + min(tile, larger) for tile in range(1, tiles)]
 
 
+def tile_number(beyond_boundaries: Sequence[Column]) -> Column:
+    """A row's tile, counted from 1, given for each boundary between tiles whether the row lies beyond it."""
+    return sum((beyond.cast("bigint") for beyond in beyond_boundaries), F.lit(1).cast("bigint"))
+
+
 def ntile(row_number: Column, row_count: int, tiles: int) -> Column:
     """SQL's NTILE for rows that are already numbered from 1."""
-    return sum(((row_number > end).cast("bigint") for end in tile_ends(row_count, tiles)), F.lit(1))
+    return tile_number([row_number > end for end in tile_ends(row_count, tiles)])
 
 
 def with_ntiles(rows: DataFrame, measures: Mapping[str, Column], tie_break: str, tiles: int) -> DataFrame:
     """Add SQL's exact NTILE of several ascending numeric measures. ``rows`` should be cheap to read again.
 
-    Only the measures and ``tie_break`` are sorted, to find the last row of each tile. Every row is then compared
-    with those few boundaries, so the other columns are never shuffled and nothing is joined back.
+    Only the last row of each tile is looked for. Every row is then compared with those few boundaries, so the
+    table is neither sorted nor joined.
     """
-    ends = tile_ends(rows.count(), tiles)
+    count = rows.count()
+    ends = tile_ends(count, tiles) if count else []
     stacked = rows.select(tie_break, F.posexplode(F.array(*measures.values())).alias("measure", "value"))
-    placed = scan_in_order(stacked, [F.col("value"), F.col(tie_break)], key="measure", running={"place": F.lit(1)})
-    boundaries = {(row.measure, row.place): row for row in placed.where(F.col("place").isin(ends)).collect()}
+    places = [index * count + end for index in range(len(measures)) for end in ends]
+    boundaries = rows_at(stacked, [F.col("measure"), F.col("value"), F.col(tie_break)], places)
 
     def tile_of(index: int, measure: Column) -> Column:
-        last_rows = [boundaries[index, end] for end in ends if end > 0]
         beyond = [
             (measure > last.value) | ((measure == last.value) & (F.col(tie_break) > last[tie_break]))
-            for last in last_rows
+            for last in boundaries
+            if last.measure == index
         ]
-        return sum((passed.cast("bigint") for passed in beyond), F.lit(1).cast("bigint"))
+        return tile_number(beyond)
 
     return rows.withColumns({name: tile_of(index, measures[name]) for index, name in enumerate(measures)})

@@ -57,7 +57,7 @@ def stream_status_audit(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    user: str = "batch",
+    user: str = statuses.JOB_USER,
 ) -> DataFrame:
     """Keep the orders' statuses and their audit history current; returns where each updated order stands."""
 
