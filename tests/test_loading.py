@@ -9,12 +9,14 @@ from decimal import Decimal
 import pytest
 
 from tests import one_by_one
-from tests.support import add_file, assert_same_rows, customer, input_rows, line, product, rows_of, sorted_rows
+from tests.support import add_file, assert_same_rows, customer, input_rows, line, order, product, rows_of, sorted_rows
 from tillbook import Warehouse
+from tillbook.jobs.constraints import ConstraintViolation, insert_rows
 from tillbook.jobs.loading import load_tables
 from tillbook.plans import quality
 from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
 from tillbook.sources.csv_lines import parse_lines
+from tillbook.sources.warehouse import changing
 
 TEXT_PIECES = ['"', '"', ",", "\\", " ", "#", "'", "a", "é", "😀", "\t", "\0", "﻿", "￿", " ", "null"]
 SPELLINGS = {
@@ -85,6 +87,23 @@ def test_a_later_run_judges_only_the_rows_that_are_new(spark, shop, output):
     assert rows_of(warehouse.order_items) == [line(1, 1, 1, quantity=2, price="5")]
 
 
+def test_inserts_in_one_transaction_stand_or_fall_together(spark, shop, output):
+    folder = shop(customers=[customer(1)])
+
+    def first_order(*lines: tuple) -> None:
+        with changing(spark, folder, output) as warehouse:
+            kite = "SELECT 1 product_id, 'Kite' product_name, 'Toys' category, 10 price, 4 cost_price"
+            insert_rows(warehouse, "products", spark.sql(kite))
+            insert_rows(warehouse, "order_headers", spark.createDataFrame([order(1)], INPUT_SCHEMAS["order_headers"]))
+            insert_rows(warehouse, "order_items", spark.createDataFrame(lines, INPUT_SCHEMAS["order_items"]))
+
+    with pytest.raises(ConstraintViolation, match="order_items: 1 DUPLICATE, 1 NO_PARENT"):
+        first_order(line(1, 1, 1), line(2, 1, 1), line(3, 1, 2))
+    first_order(line(1, 1, 1))
+    assert rows_of(Warehouse(spark, output).products) == [product(1, stock=0)]
+    assert rows_of(Warehouse(spark, output).order_items) == [line(1, 1, 1)]
+
+
 def test_import_checks_match_counting_one_by_one(spark, folder):
     rules, required, duplicates = [], [], []
     for name, table in STORED_TABLES.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -10,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import one_by_one
 from tests.awkward_shop import awkward_shop
-from tests.support import add_file, assert_same_rows, input_rows, rows_of, stated_result
+from tests.support import add_file, assert_same_rows, input_rows, payment, rows_of, stated_result
 from tillbook import Warehouse
 from tillbook.catalogue import find_queries
 from tillbook.jobs import prices, statuses
+from tillbook.sources.warehouse import changing
+from tillbook.streaming.aggregates import stream_daily_cash
 
 
 @pytest.fixture
@@ -117,3 +120,17 @@ def test_streamed_orders_never_oversell_and_refuse_nothing_that_fits(spark, run_
     new_lines = warehouse.order_items.where(f"order_item_id > {len(input_rows(awkward_dir, 'order_items'))}")
     assert_same_rows(new_lines.select("order_id", "product_id", "quantity"), lines)
     assert_same_rows(warehouse.products.select("product_id", "stock"), list(left.items()))
+
+
+def test_an_old_file_still_counts_and_a_fresh_start_replays_the_stream(spark, shop, output):
+    def attempts() -> int:
+        return stream_daily_cash(spark, folder, output_dir=output).first().attempts
+
+    folder = shop(payments=[payment(1, 1)])
+    assert attempts() == 1
+    add_file(folder, "payments", [payment(2, 1)])
+    os.utime(Path(folder, "payments.parquet", "part-001.parquet"), (1e9, 1e9))
+    assert attempts() == 2
+    with changing(spark, folder, output) as warehouse:
+        warehouse.start_from(folder)
+    assert attempts() == 2

@@ -7,6 +7,6 @@ counterparts and ``models`` the learned scores. They are built from ``operators`
 
 from tillbook.session import build_session
 from tillbook.sources.tables import Tables
-from tillbook.sources.warehouse import Warehouse, open_tables
+from tillbook.sources.warehouse import Warehouse, changing, open_tables
 
-__all__ = ["Tables", "Warehouse", "build_session", "open_tables"]
+__all__ = ["Tables", "Warehouse", "build_session", "changing", "open_tables"]

@@ -1,4 +1,4 @@
-"""Products to offer each customer next, by item-to-item collaborative filtering."""
+"""Products to offer each customer next, from what other customers bought together."""
 
 from __future__ import annotations
 
@@ -15,9 +15,9 @@ from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
-# The model: a product's neighbours are the few it shares the most orders with, given enough evidence.
-NEIGHBOURS = 10
-MIN_SHARED_ORDERS = 3
+# The model is a set of association rules: a product suggests every other one that is in enough of its orders.
+MIN_SHARED_ORDERS = 4
+MIN_CONFIDENCE = 0.05
 
 # Imaginary orders added to a product's own, so that a rarely sold one recommends with less confidence.
 SHRINKAGE_ORDERS = 10
@@ -77,19 +77,16 @@ def _chance(hits: Column, tries: Column) -> Column:
 
 
 def _neighbours(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product, the active ones most likely to be in the same order, with that chance as ``affinity``."""
+    """For each product, the ones that are likely to be in the same order, with that chance as ``affinity``."""
     ranks = products.select("product_id", F.struct("support", "product_id").alias("rank"))
     pairs = Baskets(purchases, ranks, MIN_SHARED_ORDERS).frequent_pairs()
     both_ways = F.stack(F.lit(2), "anchor", "partner", "partner", "anchor").alias("product_id", "neighbour")
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("together"), "neighbour")
+    tries = F.col("support") + SHRINKAGE_ORDERS
     return (
         pairs.select(both_ways, "together")
-        .join(products.where("is_active").withColumnRenamed("product_id", "neighbour"), "neighbour", "left_semi")
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= NEIGHBOURS)
         .join(products, "product_id")
-        .withColumn("affinity", _chance(F.col("together"), F.col("support") + SHRINKAGE_ORDERS))
-        .select("product_id", "neighbour", "affinity")
+        .where(F.col("together") / tries >= MIN_CONFIDENCE)
+        .select("product_id", "neighbour", _chance(F.col("together"), tries).alias("affinity"))
     )
 
 

@@ -85,6 +85,7 @@ def product_bundles(
     tables = open_tables(spark, source)
     supports = _supports(tables).where(F.col("support") >= min_orders)
     all_baskets = facts.catalogued_lines(tables).select("order_id").distinct().count()
+    lift = F.aggregate(F.sort_array("shares"), F.col("orders") / all_baskets, lambda so_far, share: so_far / share)
     return (
         Baskets(tables.order_items, _rarest_first(supports), min_orders)
         .frequent_sets(max_products)
@@ -94,12 +95,9 @@ def product_bundles(
             "orders",
         )
         .join(supports, "product_id")
-        .groupBy("bundle")
-        .agg(
-            F.count("*").alias("products"),
-            F.max("orders").alias("orders"),
-            (F.max("orders") / all_baskets / F.product(F.col("support") / all_baskets)).alias("lift"),
-        )
+        .groupBy("bundle", "orders")
+        .agg(F.count("*").alias("products"), F.collect_list(F.col("support") / all_baskets).alias("shares"))
+        .select("bundle", "products", "orders", lift.alias("lift"))
     )
 
 

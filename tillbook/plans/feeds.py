@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.conditions import fails
 from tillbook.functions.dates import days_apart, month_of, utc_date
 from tillbook.functions.money import money
 from tillbook.operators.combine import look_up, run_together
@@ -30,15 +31,11 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnull("reject_reason")).drop("reject_reason")
 
 
-def _fails(condition: Column) -> Column:
-    return ~condition.eqNullSafe(True)
-
-
 def screen_status_updates(updates: DataFrame, tables: Tables) -> DataFrame:
     """An update counts if its order is known and its status is a listed one. Adds the ``stored_status``."""
     statuses = tables.order_headers.select("order_id", F.col("status").alias("stored_status"))
     reason = F.when(F.isnull("stored_status"), "UNKNOWN_ORDER")
-    reason = reason.when(_fails(F.col("new_status").isin(*ORDER_STATUSES)), "BAD_STATUS")
+    reason = reason.when(fails(F.col("new_status").isin(*ORDER_STATUSES)), "BAD_STATUS")
     return (
         updates.join(look_up(statuses, updates, "order_id"), "order_id", "left")
         .distinct()
@@ -55,10 +52,10 @@ def screen_item_changes(changes: DataFrame, tables: Tables) -> DataFrame:
     )
     reason = (
         F.when(F.col("change_type") == "DELETE", None)
-        .when(_fails(F.col("change_type").isin("INSERT", "UPDATE")), "BAD_CHANGE_TYPE")
+        .when(fails(F.col("change_type").isin("INSERT", "UPDATE")), "BAD_CHANGE_TYPE")
         .when(F.isnull("order_known"), "UNKNOWN_ORDER")
         .when(F.isnull("product_known"), "UNKNOWN_PRODUCT")
-        .when(_fails(F.expr(" AND ".join(ORDER_ITEMS.rules.values()))), "BAD_VALUE")
+        .when(fails(F.expr(" AND ".join(ORDER_ITEMS.rules.values()))), "BAD_VALUE")
     )
     return (
         changes.distinct()
@@ -77,7 +74,7 @@ def screen_price_changes(changes: DataFrame, tables: Tables) -> DataFrame:
     products = tables.products.select("product_id", "product_name", "category", "cost_price")
     reason = (
         F.when(F.isnull("cost_price"), "UNKNOWN_PRODUCT")
-        .when(_fails(F.col("new_price") > 0), "BAD_PRICE")
+        .when(fails(F.col("new_price") > 0), "BAD_PRICE")
         .when(F.col("new_price") < F.col("cost_price"), "BELOW_COST")
         .when(F.col("valid_from") < PRICES_KNOWN_FROM, "BEFORE_HISTORY")
     )

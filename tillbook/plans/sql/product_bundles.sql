@@ -5,16 +5,17 @@ WITH RECURSIVE
         FROM basket_lines
         GROUP BY product_id
     ),
-    sightings(order_id, members, expected_share) AS (
-        SELECT order_id, [product_id], share FROM basket_lines JOIN shares USING (product_id)
+    sightings(order_id, members, member_shares) AS (
+        SELECT order_id, [product_id], [share] FROM basket_lines JOIN shares USING (product_id)
         UNION ALL
-        SELECT order_id, list_append(members, product_id), expected_share * share
+        SELECT order_id, list_append(members, product_id), list_append(member_shares, share)
         FROM sightings JOIN basket_lines USING (order_id) JOIN shares USING (product_id)
         WHERE len(members) < 4 AND product_id > members[-1]
         QUALIFY count(*) OVER (PARTITION BY members, product_id) >= 4
     )
 SELECT array_to_string(members, ',') AS bundle, len(members) AS products, count(*) AS orders,
-       count(*) / (SELECT count(DISTINCT order_id) FROM basket_lines) / any_value(expected_share) AS lift
+       list_reduce(list_sort(any_value(member_shares)), lambda so_far, share: so_far / share,
+                   count(*) / (SELECT count(DISTINCT order_id) FROM basket_lines)) AS lift
 FROM sightings
 WHERE len(members) >= 2
 GROUP BY members

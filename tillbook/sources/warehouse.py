@@ -52,7 +52,8 @@ class Warehouse(Tables):
     """The tables of one folder as of its latest commit, plus the changes made through this object.
 
     Changes become visible to others at ``commit``. A folder takes one writer at a time: the commit of a writer
-    that has been overtaken raises ``FileExistsError``, and running its job again is safe.
+    that has been overtaken raises ``FileExistsError``, and running its job again is safe. ``started_at`` is the
+    number of commits after which the folder last started afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,16 +64,18 @@ class Warehouse(Tables):
             name: TableFiles(ddl, [f"{self.folder}/{name}.parquet"]) for name, ddl in INPUT_SCHEMAS.items()
         }
         self.exports: dict[str, str] = {}
+        self.started_at = 0
         self.commits = self._count_commits()
         if self.commits:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.commits)))
             self.tables = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
-            self.exports = manifest["exports"]
+            self.exports, self.started_at = manifest["exports"], manifest["started_at"]
 
     def start_from(self, data_dir: str) -> None:
         """Forget this folder's tables and exports, and take over the tables of ``data_dir`` without copying."""
         self.tables = Warehouse(self.spark, data_dir).tables
         self.exports = {}
+        self.started_at = self.commits
 
     def has(self, name: str) -> bool:
         """Whether the table is an input or has been written by a job."""
@@ -127,8 +130,8 @@ class Warehouse(Tables):
     def commit(self) -> None:
         """Publish every change made so far, at once."""
         tables = {name: dataclasses.asdict(entry) for name, entry in self.tables.items()}
-        manifest = json.dumps({"tables": tables, "exports": self.exports}, indent=1, sort_keys=True)
-        files.create_text(self.spark, self._manifest_path(self.commits + 1), manifest)
+        manifest = {"started_at": self.started_at, "exports": self.exports, "tables": tables}
+        files.create_text(self.spark, self._manifest_path(self.commits + 1), json.dumps(manifest, indent=1))
         self.commits += 1
 
     def superseded_folders(self) -> list[str]:

@@ -15,7 +15,8 @@ BatchHandler = Callable[[Warehouse, DataFrame], None]
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``<data_dir>/<name>.parquet``, which is a folder that files arrive in or a single file."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark silently skips a file that is dated more than a week before the newest one.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
@@ -38,10 +39,12 @@ def run_stream(
         with changing(spark, data_dir, folder) as warehouse:
             apply(warehouse, batch)
 
+    # When the folder starts afresh its tables forget what they were fed, so the stream has to start over too.
+    progress = f"{folder}/_streams/{table}-{Warehouse(spark, folder).started_at}"
     query = (
         rows.writeStream.outputMode("update")
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{folder}/_streams/{table}")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
