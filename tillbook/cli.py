@@ -55,8 +55,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     for name in compact_tables(spark, options.output):
         print(f"compacted {name}")
-    for folder in Warehouse(spark, options.output).superseded_folders():
-        print(f"superseded {folder}")
+    for path in Warehouse(spark, options.output).superseded_paths():
+        print(f"superseded {path}")
     return 0
 
 

@@ -24,7 +24,8 @@ from pyspark.sql.types import ArrayType
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 24
 
-# Unless told otherwise, a slice is not made smaller than this.
+# Slices are hashed to tasks, so several per task even out the load. By default none is made tiny.
+SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 256
 
 
@@ -121,7 +122,7 @@ def _cut_points(positioned: DataFrame, slices: int | None, keyed: bool) -> list[
     total = positioned.count()
     if slices is None:
         partitions = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(2 * partitions, total // MIN_SLICE_ROWS)
+        slices = min(SLICES_PER_PARTITION * partitions, total // MIN_SLICE_ROWS)
     slices = min(slices, MAX_SLICES)
     if slices < 2 or total == 0:
         return []

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.combine import run_together
 from tillbook.operators.ordered import rows_at, scan_in_order
 from tillbook.sources.scratch import stage
 
@@ -38,10 +39,14 @@ def rank_descending(rows: DataFrame, value: str, tie_break: str) -> DataFrame:
     Adds the columns of ``descending_levels``, ``rank`` as in SQL, and ``row_num``, which orders equal values by
     ascending ``tie_break``. A value that most rows share is split over tasks like any hot key.
     """
-    among_peers = scan_in_order(rows, [F.col(tie_break)], key=value, running={"_place": F.lit(1)})
+    among_peers, levels = run_together(
+        rows.sparkSession,
+        lambda: scan_in_order(rows, [F.col(tie_break)], key=value, running={"_place": F.lit(1)}),
+        lambda: descending_levels(rows, value),
+    )
     higher = F.col("cumulative_rows") - F.col("peers")
     return (
-        among_peers.join(descending_levels(rows, value), value)
+        among_peers.join(levels, value)
         .withColumns({"rank": higher + 1, "row_num": higher + F.col("_place")})
         .drop("_place")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import is_completed, line_total, orders_and_revenue, payment_is
-from tillbook.functions.money import money_per, money_sum, ratio
+from tillbook.functions.money import money_or_zero, money_per, money_sum, percent, ratio
 from tillbook.operators.combine import left_join_many
 from tillbook.plans import facts
 from tillbook.sources.tables import Source, Tables
@@ -130,6 +130,19 @@ def status_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lost_order_value(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of everything ordered never turns into cash because it is cancelled or returned, in one row."""
+    cancelled, returned = F.col("status") == "CANCELLED", F.col("status") == "RETURNED"
+    ordered, lost = money_sum("total_amount"), money_or_zero(money_sum("total_amount", where=cancelled | returned))
+    return open_tables(spark, source).order_headers.agg(
+        money_or_zero(ordered).alias("ordered_value"),
+        money_or_zero(money_sum("total_amount", where=cancelled)).alias("cancelled_value"),
+        money_or_zero(money_sum("total_amount", where=returned)).alias("returned_value"),
+        lost.alias("lost_value"),
+        percent(lost, ordered).alias("loss_rate_pct"),
+    )
+
+
 def channel_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's share of revenue, from the headers alone, so that it adds up to ``headline_kpis``."""
     return (

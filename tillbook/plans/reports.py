@@ -72,6 +72,16 @@ def top_products(spark: SparkSession, source: Source, *, limit: int = 15) -> Dat
     )
 
 
+def profit_contribution(spark: SparkSession, source: Source) -> DataFrame:
+    """Each selling product's share of revenue next to its share of profit, which exposes low-margin best sellers."""
+    products = facts.product_facts(open_tables(spark, source)).where(F.col("units_sold") > 0)
+    products = stage(products.select("product_id", "product_name", "category", "revenue", "gross_profit"))
+    revenue, profit = map(F.lit, products.agg(money_sum("revenue"), money_sum("gross_profit")).first())
+    return products.withColumns(
+        {"revenue_share_pct": percent("revenue", revenue, 2), "profit_share_pct": percent("gross_profit", profit, 2)}
+    )
+
+
 def underperforming_stock(
     spark: SparkSession, source: Source, *, as_of: date = ANALYSIS_DATE, units_below: int = 25
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.measures import orders_and_revenue
-from tillbook.functions.money import growth_percent, money, money_per, money_sum
+from tillbook.functions.measures import is_completed, orders_and_revenue
+from tillbook.functions.money import growth_percent, money, money_or_zero, money_per, money_sum, percent
 from tillbook.plans import facts
 from tillbook.plans.sql_functions import register_sql_functions
 from tillbook.sources.tables import Source
@@ -61,6 +61,23 @@ def monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def open_orders_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each month's order book is still on its way, to tell an unfinished month from a weak one."""
+    is_open = F.col("status").isin("PLACED", "SHIPPED")
+    return (
+        open_tables(spark, source)
+        .order_headers.groupBy(month_of("order_date").alias("month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_completed()).alias("completed_orders"),
+            F.count_if(is_open).alias("open_orders"),
+            money_or_zero(money_sum("total_amount", where=is_open)).alias("open_value"),
+        )
+        .withColumn("open_orders_pct", percent("open_orders", "orders"))
+        .orderBy("month")
+    )
+
+
 def yoy_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's revenue against the same calendar month of the nearest earlier year with sales in it."""
     return (

@@ -26,18 +26,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path names a file or a folder."""
-    system, location = locate(spark, path)
-    return system.exists(location)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the ``matching`` paths, without fetching the others into Python."""
+    system, location = locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

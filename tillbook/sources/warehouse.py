@@ -64,10 +64,11 @@ class Warehouse(Tables):
             name: TableFiles(ddl, [f"{self.folder}/{name}.parquet"]) for name, ddl in INPUT_SCHEMAS.items()
         }
         self.exports: dict[str, str] = {}
-        self.started_at = 0
-        self.commits = self._count_commits()
-        if self.commits:
-            manifest = json.loads(files.read_text(spark, self._manifest_path(self.commits)))
+        self.commits = self.started_at = 0
+        latest = files.last_matching(spark, f"{self.folder}/_manifests/*.json")
+        if latest:
+            manifest = json.loads(files.read_text(spark, latest))
+            self.commits = _commit_number(latest)
             self.tables = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
             self.exports, self.started_at = manifest["exports"], manifest["started_at"]
 
@@ -134,15 +135,15 @@ class Warehouse(Tables):
         files.create_text(self.spark, self._manifest_path(self.commits + 1), json.dumps(manifest, indent=1))
         self.commits += 1
 
-    def superseded_folders(self) -> list[str]:
-        """Folders written here that the current tables and exports no longer use. Nothing ever removes them but you.
+    def superseded_paths(self) -> list[str]:
+        """The folders and manifests here that the latest commit doesn't need. They are never removed automatically.
 
         Folders of a commit that is still being prepared are not listed.
         """
         in_use = {folder for entry in self.tables.values() for folder in (*entry.folders, *entry.patches)}
-        in_use.update(self.exports.values())
-        written = files.matching(self.spark, f"{self.folder}/*/{'[0-9]' * 8}-*")
-        return [path for path in written if path not in in_use and int(path.rsplit("/", 1)[1][:8]) <= self.commits]
+        in_use.update([*self.exports.values(), self._manifest_path(self.commits)])
+        written = files.matching(self.spark, f"{self.folder}/*/{'[0-9]' * 8}{{-{'[0-9a-f]' * 12},.json}}")
+        return [path for path in written if path not in in_use and _commit_number(path) <= self.commits]
 
     def _read(self, name: str) -> DataFrame:
         entry = self.tables[name]
@@ -172,15 +173,10 @@ class Warehouse(Tables):
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_manifests/{number:08d}.json"
 
-    def _count_commits(self) -> int:
-        """Find the highest manifest in a logarithmic number of lookups; a stream leaves too many to list."""
-        count, step = 0, 1
-        while step:
-            if files.exists(self.spark, self._manifest_path(count + step)):
-                count, step = count + step, step * 2
-            else:
-                step //= 2
-        return count
+
+def _commit_number(path: str) -> int:
+    """The commit that a manifest or a written folder belongs to, with which its name begins."""
+    return int(path.rpartition("/")[2][:8])
 
 
 def _ddl(rows: DataFrame) -> str:
