@@ -8,8 +8,10 @@ from fractions import Fraction
 
 from tests.support import at, customer, line, order, product, rows_of
 from tillbook.functions.dates import utc_date
+from tillbook.functions.measures import discount_sum, value_sum
 from tillbook.functions.money import money_per, percent, ratio
 from tillbook.plans import categories, views
+from tillbook.schema import INPUT_SCHEMAS
 
 
 def half_away(value: Fraction, places: int) -> Decimal:
@@ -33,6 +35,18 @@ def test_quotients_are_rounded_once_from_the_exact_value(spark):
         assert tuple(row) == (half_away(exact, 2), *map(float, doubles))
 
 
+def test_unrounded_sums_are_exact_even_for_huge_lines(spark):
+    lines = [
+        line(1, 1, 1, quantity=2**31 - 1, price="999999.99", discount="0.0001"),
+        line(2, 1, 2, quantity=7, price="9999999999.99", discount="0.3333"),
+        *[line(number, 2, number, quantity=number, price="0.07", discount="0.9999") for number in range(3, 200)],
+    ]
+    given_away = sum(quantity * price * discount for *_, quantity, price, discount in lines)
+    listed = sum(quantity * price for *_, quantity, price, _ in lines)
+    sums = spark.createDataFrame(lines, INPUT_SCHEMAS["order_items"]).agg(value_sum(), discount_sum())
+    assert tuple(sums.first()) == (listed - given_away, given_away)
+
+
 def test_a_zero_or_null_divisor_gives_null(spark):
     rows = spark.createDataFrame([(1, 0), (1, None), (None, 1)], "a bigint, b bigint")
     assert {tuple(row) for row in rows.select(money_per("a", "b"), percent("a", "b")).collect()} == {(None, None)}

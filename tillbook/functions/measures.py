@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, money, money_or_zero, money_sum
+from tillbook.functions.money import cents, exact_sum, money, money_or_zero, money_sum
 
 
 def is_completed() -> Column:
@@ -38,9 +38,19 @@ def line_profit() -> Column:
     return money(line_value() - line_cost())
 
 
-def exact_sum(value: Column | str) -> Column:
-    """An unrounded sum, typed so that further arithmetic on it stays exact."""
-    return F.sum(value).cast(EXACT)
+def value_sum(where: Column | None = None) -> Column:
+    """The sum of the lines' unrounded values, over those that meet ``where``."""
+    kept = 1 - F.col("discount_pct")
+    return exact_sum(_list_cents(), kept if where is None else F.when(where, kept))
+
+
+def discount_sum() -> Column:
+    """The sum of the lines' unrounded discounts."""
+    return exact_sum(_list_cents(), F.col("discount_pct"))
+
+
+def _list_cents() -> Column:
+    return F.col("quantity") * cents("unit_price")
 
 
 def sum_if(condition: Column, value: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+CENT = Decimal("0.01")
+BASIS_POINTS = 10_000
 
 # Holds any sum of unrounded line values, and leaves Spark the digits to scale it up without rounding.
 EXACT = "decimal(30,6)"
@@ -27,13 +29,29 @@ def money_or_zero(value: Column | str) -> Column:
     return money(F.zeroifnull(value))
 
 
+def cents(amount: Column | str) -> Column:
+    """An amount of whole cents as a 64-bit integer. That holds any ``MONEY`` value, and adds up twice as fast."""
+    return (_column(amount) * 100).cast("bigint")
+
+
 def money_sum(amount: Column | str, where: Column | None = None) -> Column:
-    """Sum amounts that are whole cents, over the rows that meet ``where``; null if there is none.
+    """Sum amounts that are whole cents, over the rows that meet ``where``; null if there is none."""
+    return money(F.sum(cents(amount) if where is None else F.when(where, cents(amount))) * CENT)
+
 
-    The cents are added as 64-bit integers, which hold any ``MONEY`` value and take half the time of wide decimals.
+def exact_sum(whole_cents: Column, fraction: Column) -> Column:
+    """Sum a four-digit ``fraction`` of some ``whole_cents`` per row without any rounding.
+
+    The products would overflow an integer, so their whole cents and the parts of a cent left over are summed apart.
     """
-    cents = (_column(amount) * 100).cast("bigint")
-    return money(F.sum(cents if where is None else F.when(where, cents)) * Decimal("0.01"))
+    points = (fraction * BASIS_POINTS).cast("bigint")
+    small_change = whole_cents % BASIS_POINTS * points
+    whole = _div(whole_cents, BASIS_POINTS) * points + _div(small_change, BASIS_POINTS)
+    return (F.sum(whole) * CENT + F.sum(small_change % BASIS_POINTS) * (CENT / BASIS_POINTS)).cast(EXACT)
+
+
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def _quotient(dividend: Column | str, divisor: Column | str, places: int, factor: int = 1) -> Column:
@@ -44,7 +62,7 @@ def _quotient(dividend: Column | str, divisor: Column | str, places: int, factor
     """
     digits = places + 1
     scaled = _column(dividend).cast(EXACT) * (factor * 10**digits)
-    truncated = F.call_function("div", scaled, F.nullifzero(divisor))
+    truncated = _div(scaled, F.nullifzero(divisor))
     return F.round(truncated * Decimal(1).scaleb(-digits), places)
 
 

@@ -12,9 +12,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.conditions import fails
 from tillbook.functions.dates import month_of
-from tillbook.functions.measures import exact_sum, line_cost, line_discount, line_value
-from tillbook.functions.money import money, money_or_zero, money_sum, percent, ratio
+from tillbook.functions.measures import discount_sum, line_cost, value_sum
+from tillbook.functions.money import BASIS_POINTS, money, money_or_zero, money_sum, percent, ratio
 from tillbook.plans import facts
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
@@ -28,8 +29,6 @@ DISCOUNT_BANDS = {
 }
 DEEPEST_DISCOUNT_BAND = "16%+"
 
-BASIS_POINTS = 10_000
-
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per category and nothing else, which needs the catalogue only once per product, not per line."""
@@ -40,7 +39,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units, revenue, cost of goods and gross margin per category."""
     tables = open_tables(spark, source)
-    revenue, cost = exact_sum(line_value()), money_sum(line_cost())
+    revenue, cost = value_sum(), money_sum(line_cost())
     return (
         facts.in_completed_orders(facts.catalogued_lines(tables), tables)
         .groupBy("category")
@@ -68,7 +67,7 @@ def category_month_grid(spark: SparkSession, source: Source, *, since: date = da
         .join(tables.order_items, "order_id")
         .join(tables.products, "product_id")
         .groupBy(month, "category")
-        .agg(F.sum(line_value()).alias("revenue"))
+        .agg(value_sum().alias("revenue"))
     )
     return (
         grid.select(F.explode("months").alias("month"), "category")
@@ -80,19 +79,17 @@ def category_month_grid(spark: SparkSession, source: Source, *, since: date = da
 def revenue_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and revenue by year and category (level 0), by year (level 1) and in total (level 2)."""
     tables = open_tables(spark, source)
-    # An order counts in each of its categories but once in a subtotal, so one category stands in for it there.
-    stands_for_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    # Distinct orders are counted by their first line, overall and per category, which makes the counts additive.
+    category_before = F.lag("category").over(Window.partitionBy("order_id").orderBy("category"))
     details = (
         facts.catalogued_lines(tables)
         .join(facts.completed_orders(tables), "order_id")
-        .groupBy("order_id", F.year("order_date").alias("year"), "category")
-        .agg(exact_sum(line_value()).alias("revenue"))
-        .withColumn("stands_for_order", stands_for_order)
-        .groupBy("year", "category")
+        .withColumn("category_before", category_before)
+        .groupBy(F.year("order_date").alias("year"), "category")
         .agg(
-            F.count("*").alias("category_orders"),
-            F.count_if("stands_for_order").alias("whole_orders"),
-            exact_sum("revenue").alias("revenue"),
+            F.count_if(fails(F.col("category_before") == F.col("category"))).alias("category_orders"),
+            F.count_if(F.isnull("category_before")).alias("whole_orders"),
+            value_sum().alias("revenue"),
         )
     )
     # A rollup of no rows has no grand total, so it always gets one row that adds nothing.
@@ -120,7 +117,7 @@ def discount_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Whether discounts pay: volume, revenue and margin by depth of discount."""
     tables = open_tables(spark, source)
     bands = [F.when(F.col("discount_pct") <= deepest, name) for name, deepest in DISCOUNT_BANDS.items()]
-    revenue = exact_sum(line_value())
+    revenue = value_sum()
     return (
         facts.in_completed_orders(tables.order_items, tables)
         .join(tables.products, "product_id")
@@ -130,7 +127,7 @@ def discount_bands(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("quantity").alias("units_sold"),
             ratio(F.sum("quantity"), F.count("*"), 2).alias("avg_units_per_line"),
             money(revenue).alias("revenue"),
-            money(F.sum(line_discount())).alias("discount_given"),
+            money(discount_sum()).alias("discount_given"),
             percent(revenue - money_sum(line_cost()), revenue).alias("gross_margin_pct"),
         )
     )

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_since, month_of
 from tillbook.functions.measures import (
-    exact_sum,
+    discount_sum,
     is_completed,
     line_cost,
-    line_discount,
     line_profit,
     line_total,
-    line_value,
     orders_and_revenue,
     payment_outcome,
     payment_totals,
+    value_sum,
 )
 from tillbook.functions.money import money, money_or_zero, money_per, money_sum, percent
 from tillbook.sources.tables import Tables
@@ -165,9 +164,9 @@ def product_sales(tables: Tables) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units_sold"),
-            exact_sum(line_value()).alias("revenue"),
-            exact_sum(F.when(F.col("discount_pct") > 0, line_value())).alias("discounted_revenue"),
-            exact_sum(line_discount()).alias("discount_given"),
+            value_sum().alias("revenue"),
+            value_sum(where=F.col("discount_pct") > 0).alias("discounted_revenue"),
+            discount_sum().alias("discount_given"),
         )
     )
     return sales.join(tables.products, "product_id")
