@@ -38,7 +38,7 @@ def screen_status_updates(updates: DataFrame, tables: Tables) -> DataFrame:
     reason = reason.when(fails(F.col("new_status").isin(*ORDER_STATUSES)), "BAD_STATUS")
     return (
         updates.join(look_up(statuses, updates, "order_id"), "order_id", "left")
-        .distinct()
+        .dropDuplicates(["update_id"])
         .withColumn("reject_reason", reason)
     )
 
@@ -58,7 +58,7 @@ def screen_item_changes(changes: DataFrame, tables: Tables) -> DataFrame:
         .when(fails(F.expr(" AND ".join(ORDER_ITEMS.rules.values()))), "BAD_VALUE")
     )
     return (
-        changes.distinct()
+        changes.dropDuplicates(["item_change_id"])
         .withColumn("discount_pct", F.zeroifnull("discount_pct").cast(FRACTION))
         .join(orders.withColumn("order_known", F.lit(True)), "order_id", "left")
         .join(products.withColumn("product_known", F.lit(True)), "product_id", "left")
@@ -80,7 +80,7 @@ def screen_price_changes(changes: DataFrame, tables: Tables) -> DataFrame:
     )
     return (
         changes.join(look_up(products, changes, "product_id"), "product_id", "left")
-        .distinct()
+        .dropDuplicates(["price_change_id"])
         .withColumn("valid_from", utc_date("changed_at"))
         .withColumn("reject_reason", reason)
     )
