@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -115,3 +118,19 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that a DataFrame ran with, after adaptive replanning."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def started_together(scenario: Callable[[str], object], names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """Run a scenario for several names at a time, since jobs on small tables leave most cores idle."""
+    pool = ThreadPoolExecutor(7)
+    try:
+        yield {name: pool.submit(scenario, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request: pytest.FixtureRequest, test: str) -> list[str]:
+    """The values of a test's ``name`` parameter that this run has selected."""
+    items = [item for item in request.session.items if item.originalname == test]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in items))

@@ -4,64 +4,72 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from concurrent.futures import wait
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import one_by_one
 from tests.awkward_shop import awkward_shop
-from tests.support import add_file, assert_same_rows, input_rows, payment, rows_of, stated_result
+from tests.support import add_file, assert_same_rows, input_rows, payment, rows_of, started_together, stated_result
 from tillbook import Warehouse
 from tillbook.catalogue import find_queries
 from tillbook.jobs import prices, statuses
 from tillbook.sources.warehouse import changing
 from tillbook.streaming.aggregates import stream_daily_cash
 
-
-@pytest.fixture
-def run_interrupted(spark, tmp_path, output, monkeypatch):
-    """Streams the awkward shop's tables in three parts, stopping right after the second part is committed."""
-
-    def run(name: str, *streamed: str):
-        folder, tables, job = tmp_path / "input", awkward_shop(), find_queries()[name]
+STREAMED_TABLES = {
+    "stream_place_orders": ["order_requests"],
+    "stream_status_audit": ["status_updates"],
+    "stream_order_totals": ["item_changes"],
+    "stream_price_history": ["price_changes"],
+    "stream_monthly_revenue": ["order_headers"],
+    "stream_payment_state": ["order_headers", "payments"],
+    "stream_daily_cash": ["payments"],
+}
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory):
+    """Each stream's result and output, after a feed in three parts and a stop right after the second's commit."""
+    root, tables, commit = tmp_path_factory.mktemp("streams"), awkward_shop(), Warehouse.commit
+
+    def commit_then_stop(warehouse: Warehouse) -> None:
+        commit(warehouse)
+        if warehouse.commits == 2:
+            raise RuntimeError("stopped for the test")
+
+    def run(name: str):
+        folder, output = str(root / name / "input"), str(root / name / "output")
+        job = partial(find_queries()[name], spark, folder, output_dir=output, files_per_batch=1)
         for table, rows in tables.items():
-            for part in (rows[2::3], rows[::3]) if table in streamed else (rows,):
+            for part in (rows[2::3], rows[::3]) if table in STREAMED_TABLES[name] else (rows,):
                 add_file(folder, table, part)
-
-        def commit_then_stop(warehouse, commit=Warehouse.commit):
-            commit(warehouse)
-            if warehouse.commits == 2:
-                raise RuntimeError("stopped for the test")
-
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patched.setattr(Warehouse, "commit", commit_then_stop)
-            job(spark, str(folder), output_dir=output, files_per_batch=1)
-        for table in streamed:
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            job()
+        for table in STREAMED_TABLES[name]:
             add_file(folder, table, tables[table][1::3])
-        result = job(spark, str(folder), output_dir=output, files_per_batch=1)
-        assert len(list(Path(output, "_manifests").glob("*.json"))) == 4
-        return result
+        result, warehouse = job(), Warehouse(spark, output)
+        assert warehouse.commits == 4
+        return result, warehouse
 
-    return run
+    with patch.object(Warehouse, "commit", commit_then_stop), started_together(run, STREAMED_TABLES) as started:
+        wait(started.values())
+    return started
 
 
-@pytest.mark.parametrize(
-    ("name", "streamed"),
-    [
-        ("stream_monthly_revenue", ["order_headers"]),
-        ("stream_payment_state", ["order_headers", "payments"]),
-        ("stream_daily_cash", ["payments"]),
-    ],
-)
-def test_live_aggregates_end_equal_to_the_batch_result(run_interrupted, awkward_dir, name, streamed):
-    assert_same_rows(run_interrupted(name, *streamed), stated_result(awkward_dir, name))
+@pytest.mark.parametrize("name", ["stream_monthly_revenue", "stream_payment_state", "stream_daily_cash"])
+def test_live_aggregates_end_equal_to_the_batch_result(interrupted, awkward_dir, name):
+    result, _ = interrupted[name].result()
+    assert_same_rows(result, stated_result(awkward_dir, name))
 
 
-def test_late_status_updates_correct_the_history(spark, run_interrupted, awkward_dir, output):
-    result = run_interrupted("stream_status_audit", "status_updates")
+def test_late_status_updates_correct_the_history(interrupted, awkward_dir):
+    result, warehouse = interrupted["stream_status_audit"].result()
     assert_same_rows(result, stated_result(awkward_dir, "stream_status_audit"))
-    warehouse = Warehouse(spark, output)
     assert_same_rows(warehouse.read(statuses.HISTORY), stated_result(awkward_dir, "order_status_audit"))
     current = ["order_id", "status"]
     expected = stated_result(awkward_dir, "apply_status_updates").select(current)
@@ -70,16 +78,15 @@ def test_late_status_updates_correct_the_history(spark, run_interrupted, awkward
     assert set(quarantined.values()) == {1}
 
 
-def test_late_line_edits_do_not_undo_newer_ones(spark, run_interrupted, awkward_dir, output):
-    result = run_interrupted("stream_order_totals", "item_changes")
+def test_late_line_edits_do_not_undo_newer_ones(interrupted, awkward_dir):
+    result, warehouse = interrupted["stream_order_totals"].result()
     assert_same_rows(result, stated_result(awkward_dir, "stream_order_totals"))
-    assert_same_rows(Warehouse(spark, output).order_items, stated_result(awkward_dir, "merge_item_changes"))
+    assert_same_rows(warehouse.order_items, stated_result(awkward_dir, "merge_item_changes"))
 
 
-def test_late_price_changes_take_their_place_in_the_history(spark, run_interrupted, awkward_dir, output):
-    result = run_interrupted("stream_price_history", "price_changes")
+def test_late_price_changes_take_their_place_in_the_history(interrupted, awkward_dir):
+    result, warehouse = interrupted["stream_price_history"].result()
     assert_same_rows(result, stated_result(awkward_dir, "stream_price_history"))
-    warehouse = Warehouse(spark, output)
     history = warehouse.read(prices.HISTORY)
     expected = stated_result(awkward_dir, "product_price_history").drop_columns("product_sk")
     assert_same_rows(history.select(expected.column_names), expected)
@@ -87,8 +94,9 @@ def test_late_price_changes_take_their_place_in_the_history(spark, run_interrupt
     assert_same_rows(warehouse.products.select("product_id", "price"), result.select("product_id", "price"))
 
 
-def test_streamed_orders_never_oversell_and_refuse_nothing_that_fits(spark, run_interrupted, awkward_dir, output):
-    result = rows_of(run_interrupted("stream_place_orders", "order_requests"))
+def test_streamed_orders_never_oversell_and_refuse_nothing_that_fits(interrupted, awkward_dir):
+    decisions, warehouse = interrupted["stream_place_orders"].result()
+    result = rows_of(decisions)
     requests = {row.request_id: row for row in input_rows(awkward_dir, "order_requests")}
     customers = {row.customer_id for row in input_rows(awkward_dir, "customers")}
     products = {row.product_id: row for row in input_rows(awkward_dir, "products")}
@@ -113,7 +121,7 @@ def test_streamed_orders_never_oversell_and_refuse_nothing_that_fits(spark, run_
     assert min(left.values()) >= 0
     assert refused and all(any(quantity > left[product_id] for product_id, quantity in wanted) for wanted in refused)
 
-    warehouse, new_ids = Warehouse(spark, output), [row.order_id for row in result if row.placed]
+    new_ids = [row.order_id for row in result if row.placed]
     stored_ids = [row.order_id for row in input_rows(awkward_dir, "order_headers")]
     assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max(stored_ids)
     assert_same_rows(warehouse.order_headers.select("order_id"), [(order_id,) for order_id in stored_ids + new_ids])
