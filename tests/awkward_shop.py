@@ -15,7 +15,7 @@ from tests.support import at
 from tillbook.schema import CHANNELS, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
 
 CUSTOMERS, PRODUCTS, ORDERS = 330, 90, 1200
-NAMES = ["Ada", "Ada", " Zoë ", "Zoë", 'Bo "B" Lee, Jr.', "back\\slash\\", "名前", ""]
+NAMES = ["Ada", "Ada", " Zoë ", "Zoe\u0308", 'Bo "B" Lee, Jr.', "back\\slash\\", "名前", ""]
 CATEGORIES = ["Electronics", "Electronics", "Home & Kitchen", "Toys", "toys ", "ALL CATEGORIES"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.05", "10.10", "10.10", "33.35", "99.99", "2500.00")]
 DISCOUNTS = [Decimal(text) for text in ("0", "0", "0.05", "0.0501", "0.10", "0.15", "0.5", "0.9999")]

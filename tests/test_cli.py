@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, customer, order, product, rows_of
-from tillbook.catalogue import find_queries
 from tillbook.cli import main
+from tillbook.registry import find_queries
 
 
 @pytest.fixture

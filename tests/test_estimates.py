@@ -22,13 +22,13 @@ from tests.support import (
     stated_result,
     write_tables,
 )
-from tillbook.catalogue import find_queries
 from tillbook.models.churn import churn_scores
 from tillbook.models.clusters import customer_clusters
 from tillbook.models.demand import demand_forecast
 from tillbook.models.recommendations import cross_sell_recommendations
 from tillbook.plans.rfm import approx_rfm_scores
 from tillbook.plans.sketches import approx_active_customers, approx_order_value_percentiles
+from tillbook.registry import find_queries
 
 CUTOFF = date(2026, 6, 6)
 MEASURES = ["customer_id", "recency_days", "frequency", "monetary"]

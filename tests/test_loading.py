@@ -18,7 +18,7 @@ from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
 from tillbook.sources.csv_lines import parse_lines
 from tillbook.sources.warehouse import changing
 
-TEXT_PIECES = ['"', '"', ",", "\\", " ", "#", "'", "a", "é", "😀", "\t", "\0", "﻿", "￿", " ", "null"]
+TEXT_PIECES = ['"', '"', ",", "\\", " ", "#", "'", "a", "é", "😀", "\t", "\0", "\ufeff", "\uffff", "\u2028", "null"]
 SPELLINGS = {
     "bigint": ["1", "-0", "007", str(2**63 - 1), str(-(2**63)), str(2**63), "0" * 50 + "1", "+1", " 1", "1.0", "١"],
     "int": ["5", "-5", str(2**31 - 1), str(2**31), "-", "1e2"],

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan
 from tillbook import Tables
-from tillbook.catalogue import find_queries
 from tillbook.operators.ordered import MAX_SLICES, scan_in_order
+from tillbook.registry import find_queries
 
 QUERIES = find_queries()
 

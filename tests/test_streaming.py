@@ -16,8 +16,8 @@ from tests import one_by_one
 from tests.awkward_shop import awkward_shop
 from tests.support import add_file, assert_same_rows, input_rows, payment, rows_of, started_together, stated_result
 from tillbook import Warehouse
-from tillbook.catalogue import find_queries
 from tillbook.jobs import prices, statuses
+from tillbook.registry import find_queries
 from tillbook.sources.warehouse import changing
 from tillbook.streaming.aggregates import stream_daily_cash
 

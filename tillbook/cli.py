@@ -11,11 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.catalogue import find_queries
 from tillbook.jobs.end_to_end import run_end_to_end
 from tillbook.jobs.layouts import compact_tables
 from tillbook.plans.sql_functions import register_sql_functions
 from tillbook.plans.views import register_views
+from tillbook.registry import find_queries
 from tillbook.schema import ANALYSIS_DATE, STORED_TABLES
 from tillbook.session import build_session
 from tillbook.sources.csv_reports import write_report

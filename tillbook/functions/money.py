@@ -67,7 +67,7 @@ def _quotient(dividend: Column | str, divisor: Column | str, places: int, factor
 
 
 def money_per(amount: Column | str, count: Column | str) -> Column:
-    """An amount per order, customer or the like, in cents; null if the count is 0."""
+    """An amount per order, customer or the like, rounded to cents; null if the count is 0."""
     return money(_quotient(amount, count, 2))
 
 

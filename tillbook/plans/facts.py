@@ -1,4 +1,4 @@
-"""The joins and aggregates that the queries share, one per grain: line, order, product and customer."""
+"""The joins and aggregates that the queries share, per line, order, product and customer."""
 
 from __future__ import annotations
 
@@ -199,6 +199,4 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 
 def line_sums(lines: DataFrame) -> DataFrame:
     """Per ``order_id``, the ``line_count`` and the ``line_sum`` that its stored total ought to equal."""
-    return lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), money_sum(line_total()).alias("line_sum")
-    )
+    return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), money_sum(line_total()).alias("line_sum"))
