@@ -7,7 +7,8 @@ from contextlib import ExitStack, contextmanager, suppress
 from datetime import date
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +70,17 @@ def export_report(warehouse: Warehouse, name: str, build: Report) -> DataFrame:
 
 
 @contextmanager
-def shared_facts(tables: Tables) -> Iterator[None]:
+def shared_facts(warehouse: Warehouse) -> Iterator[None]:
     """Cache the three fact tables that several reports are built on, so their joins run once for the whole pack."""
+
+    def cache(build: Callable[[Tables], DataFrame]) -> None:
+        # A table that is missing or unreadable is left for the reports that need it to raise.
+        with suppress(PySparkException, Py4JJavaError):
+            rows = build(warehouse).persist()
+            cached.callback(rows.unpersist)
+            rows.count()
+
     with ExitStack() as cached:
-        for view in (facts.order_facts, facts.product_facts, facts.customer_facts):
-            # A missing table is left for the reports that need it to raise.
-            with suppress(AnalysisException):
-                cached.callback(view(tables).persist().unpersist)
+        shared = (facts.order_facts, facts.product_facts, facts.customer_facts)
+        run_together(warehouse.spark, *[partial(cache, build) for build in shared])
         yield

@@ -4,6 +4,6 @@ Revenue always means completed orders. A customer, product or order is *known* i
 tables are copied one by one from the shop's database, so references between them don't always hold.
 
 Facts are aggregated before they meet a dimension wherever the result allows it, which takes care of hot keys.
-Plain windows only see groups with a natural bound: aggregates by calendar period, category or code, or the lines of
-one order, which has one per product. All other ordering goes through ``tillbook.operators.ordered``.
+Plain windows only see groups with a natural bound, such as aggregates by calendar period, category or code. All
+other ordering goes through ``tillbook.operators.ordered``.
 """

@@ -47,8 +47,8 @@ def with_customer(orders: DataFrame, tables: Tables) -> DataFrame:
 def catalogued_lines(tables: Tables) -> DataFrame:
     """The lines of known products, with the product's columns.
 
-    Queries start with this join rather than end with it: between two plain scans, and with the next step keyed by
-    order, Spark is always free to split a best-selling product over many tasks.
+    Totals per product start with this join rather than end with it. Spark is reluctant to split a best seller over
+    many tasks when the next step groups by product, but not when it is keyed by order.
     """
     return tables.order_items.join(tables.products, "product_id")
 
