@@ -52,3 +52,8 @@ def test_functions_and_views_are_callable_from_sql(run):
     assert run("sql", "SELECT customer_lifetime_value(9) AS known, customer_lifetime_value(77) AS other") == [(10, 0)]
     values = run("sql", "SELECT customer_id, customer_lifetime_value(customer_id) AS value FROM customer_value")
     assert_same_rows(values, [(1, Decimal("1.05")), (2, 0)])
+
+
+def test_the_session_keeps_what_is_configured_and_fills_in_the_rest(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Honolulu"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"

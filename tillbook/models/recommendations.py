@@ -35,25 +35,29 @@ def cross_sell_recommendations(
     orders = facts.of_known_customers(facts.completed_orders(tables).where(F.col("order_date") < cutoff), tables)
     purchases = facts.catalogued_lines(tables).join(orders, "order_id")
     purchases = stage(purchases.select("order_id", "customer_id", "product_id"))
+    (charts, neighbours), owned = run_together(
+        spark,
+        lambda: _learn(purchases, tables.products),
+        lambda: stage(purchases.select("customer_id", "product_id").distinct()),
+    )
+    return _recommend(owned, charts, neighbours, per_customer)
 
+
+def _learn(purchases: DataFrame, catalogue: DataFrame) -> list[DataFrame]:
+    """The two parts of the model: the best-seller charts and each product's neighbours."""
     sales = purchases.groupBy("product_id").agg(
         F.count("*").alias("support"), F.count_distinct("customer_id").alias("buyers")
     )
-    products, owned, order_count = run_together(
-        spark,
-        lambda: stage(tables.products.select("product_id", "is_active").join(sales, "product_id", "left").fillna(0)),
-        lambda: stage(purchases.select("customer_id", "product_id").distinct()),
-        lambda: purchases.select("order_id").distinct().count(),
-    )
-    charts = number_rows(products.where("is_active"), "chart_place", [-F.col("buyers"), F.col("product_id")])
-    prior = _chance(F.col("support"), F.lit(max(order_count, 1)))
-    charts, neighbours, sizes = run_together(
-        spark,
-        lambda: stage(charts.select("product_id", "chart_place", prior.alias("prior"))),
+    products = stage(catalogue.select("product_id", "is_active").join(sales, "product_id", "left").fillna(0))
+    return run_together(
+        purchases.sparkSession,
+        lambda: stage(_charts(purchases, products)),
         lambda: stage(_neighbours(purchases, products)),
-        lambda: stage(owned.groupBy("customer_id").agg(F.count("*").alias("products_owned"))),
     )
 
+
+def _recommend(owned: DataFrame, charts: DataFrame, neighbours: DataFrame, per_customer: int) -> DataFrame:
+    sizes = stage(owned.groupBy("customer_id").agg(F.count("*").alias("products_owned")))
     history = owned.join(sizes, "customer_id")
     similar = history.join(neighbours, "product_id").select(
         "customer_id", F.col("neighbour").alias("product_id"), F.expr("affinity div products_owned").alias("affinity")
@@ -76,6 +80,13 @@ def _chance(hits: Column, tries: Column) -> Column:
     return F.floor(hits / tries * 1e12)
 
 
+def _charts(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The active products by their number of buyers, with the chance of being in any one order as ``prior``."""
+    orders = max(purchases.select("order_id").distinct().count(), 1)
+    placed = number_rows(products.where("is_active"), "chart_place", [-F.col("buyers"), F.col("product_id")])
+    return placed.select("product_id", "chart_place", _chance(F.col("support"), F.lit(orders)).alias("prior"))
+
+
 def _neighbours(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """For each product, the ones that are likely to be in the same order, with that chance as ``affinity``."""
     ranks = products.select("product_id", F.struct("support", "product_id").alias("rank"))
