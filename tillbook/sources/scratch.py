@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import files
 
 _temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -50,7 +52,16 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     _temporary_stages.get([]).append(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    staged = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _stage_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the folders that ``stage`` created for these results, once nothing will read them again."""
+    for rows in staged:
+        system, location = files.locate(rows.sparkSession, _stage_folders.pop(rows))
+        system.delete(location, True)
 
 
 @contextmanager

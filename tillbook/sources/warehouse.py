@@ -132,7 +132,7 @@ class Warehouse(Tables):
         """Publish every change made so far, at once."""
         tables = {name: dataclasses.asdict(entry) for name, entry in self.tables.items()}
         manifest = {"started_at": self.started_at, "exports": self.exports, "tables": tables}
-        files.create_text(self.spark, self._manifest_path(self.commits + 1), json.dumps(manifest, indent=1))
+        files.create(self.spark, self._manifest_path(self.commits + 1), json.dumps(manifest, indent=1).encode())
         self.commits += 1
 
     def superseded_paths(self) -> list[str]:
