@@ -113,6 +113,16 @@ def test_forecast_beats_repeating_the_last_period(spark, larger_sample_dir):
     assert errors.forecast_units <= 0.95 * errors.previous_units
 
 
+def test_an_order_from_years_before_the_cutoff_reaches_the_forecast(spark, shop):
+    days = ["2023-04-01", "2026-01-15", "2026-04-01"]
+    folder = shop(
+        products=[product(1), product(2)],
+        order_headers=[order(number, day=day) for number, day in enumerate(days)],
+        order_items=[line(*row) for row in [(1, 0, 1, 20), (2, 1, 2, 2), (3, 2, 1, 10), (4, 2, 2, 1)]],
+    )
+    assert_same_rows(demand_forecast(spark, folder), [(1, 10, 0, (20 + 0 + 10) / 3), (2, 1, 0, (0 + 2 + 1) / 3)])
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     result = customer_clusters(spark, folder).toArrow()
     assert_same_rows(result.select(MEASURES), stated_result(folder, "rfm_segments").select(MEASURES))

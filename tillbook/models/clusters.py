@@ -16,20 +16,13 @@ from tillbook.sources.scratch import checkpoint
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
-# Customers are pooled on a grid with this many cells per standard deviation before k-means sees them.
-CELLS_PER_DEVIATION = 50
-
-# A grid with fewer occupied cells than this per cluster is too coarse, and the distinct points are used instead.
-MIN_CELLS_PER_CLUSTER = 10
-
 
 def customer_clusters(
     spark: SparkSession, source: Source, *, as_of: date = ANALYSIS_DATE, clusters: int = 7, seed: int = 1
 ) -> DataFrame:
     """Assign every buyer to a cluster by standardised recency, log frequency and log monetary value.
 
-    K-means iterates over the weighted cells of a fine grid, whose number hardly grows with the customers. They
-    themselves are only read to fill the grid and to be given their nearest centre.
+    K-means is fitted to all buyers. Those with equal measures are one point, weighted by their number.
     """
     buyers = buyer_measures(open_tables(spark, source), as_of)
     point = _standardised(
@@ -55,16 +48,10 @@ def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
 
 
 def _centres(rows: DataFrame, point: Sequence[Column], clusters: int, seed: int) -> list[Sequence[float]]:
-    def pooled(cell: Sequence[Column]) -> DataFrame:
-        middle = array_to_vector(F.array(*map(F.avg, point)))
-        cells = rows.groupBy(F.array(*cell)).agg(middle.alias("features"), F.count("*").alias("customers"))
-        return checkpoint(cells.select("features", "customers"))
-
-    cells = pooled([F.floor(value * CELLS_PER_DEVIATION) for value in point])
-    if cells.count() < MIN_CELLS_PER_CLUSTER * clusters:
-        cells = pooled(point)
-        few = cells.head(clusters + 1)
-        if len(few) <= clusters:
-            return sorted(cell.features.tolist() for cell in few) or [[0.0] * len(point)]
-    model = KMeans(k=clusters, weightCol="customers", seed=seed, maxIter=50, tol=0.01).fit(cells)
+    counted = rows.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("customers"))
+    points = checkpoint(counted.select(array_to_vector("point").alias("features"), "customers"))
+    few = points.head(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(row.features.tolist() for row in few) or [[0.0] * len(point)]
+    model = KMeans(k=clusters, weightCol="customers", seed=seed, maxIter=50, tol=0.01).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())

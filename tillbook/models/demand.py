@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_since
-from tillbook.functions.measures import sum_if
 from tillbook.plans import facts
 from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
 PERIOD = timedelta(weeks=13)
-HISTORY_PERIODS = 8
 
 # The weights to try for a period relative to the one after it: 0 repeats the last period, 1 averages them all.
 DECAYS = (0.0, 0.3, 0.5, 0.7, 0.85, 1.0)
@@ -25,43 +23,50 @@ def demand_forecast(spark: SparkSession, source: Source, *, cutoff: date = date(
     """Forecast every active product's units for the 13 weeks from ``cutoff``, next to the last and the true ones.
 
     Most products sell too little for one period to be a good guide, so the forecast is an exponentially weighted
-    mean of up to two years. The decay is the one that would have best predicted the last period before ``cutoff``.
+    mean of all earlier periods. The decay is the one that would have best predicted the last period before ``cutoff``.
     """
     tables = open_tables(spark, source)
     # Period 0 starts at the cutoff, period 1 ends the day before it, and so on back in time.
     period = F.ceil(days_since("order_date", cutoff) / PERIOD.days)
-    columns = [f"units_{number}" for number in range(HISTORY_PERIODS + 1)]
-    in_range = (F.col("order_date") >= cutoff - HISTORY_PERIODS * PERIOD) & (F.col("order_date") < cutoff + PERIOD)
     sales = (
         facts.completed_orders(tables)
-        .where(in_range)
+        .where(F.col("order_date") < cutoff + PERIOD)
         .select("order_id", period.alias("period"))
         .join(tables.order_items, "order_id")
+        .groupBy("product_id", "period")
+        .agg(F.sum("quantity").alias("units"))
         .groupBy("product_id")
-        .agg(*[sum_if(F.col("period") == number, "quantity").alias(name) for number, name in enumerate(columns)])
+        .agg(F.sort_array(F.collect_list(F.struct("period", "units"))).alias("sales"))
     )
     active = tables.products.where("is_active").select("product_id")
-    demand = stage(active.join(sales, "product_id", "left").fillna(0))
+    demand = stage(active.join(sales, "product_id", "left").withColumn("sales", F.coalesce("sales", F.array())))
 
-    # Periods from before the shop's first sale say nothing about demand.
-    totals = demand.agg(*map(F.sum, columns[1:])).first()
-    history = columns[1 : 1 + max((number for number, units in enumerate(totals, 1) if units), default=1)]
+    # Periods in which the whole shop sold nothing say nothing about demand.
+    traded = demand.select(F.explode("sales.period").alias("period")).where("period > 0").distinct()
+    history = sorted(number for (number,) in traded.collect()) or [1]
     return demand.select(
         "product_id",
-        F.col(columns[1]).alias("previous_units"),
-        F.col(columns[0]).alias("actual_units"),
+        _units_in(1).alias("previous_units"),
+        _units_in(0).alias("actual_units"),
         _weighted_mean(history, _best_decay(demand, history)).alias("forecast_units"),
     )
 
 
-def _weighted_mean(newest_first: list[str], decay: float) -> Column:
-    weights = [decay**age for age in range(len(newest_first))]
-    return sum(weight * F.col(name) for weight, name in zip(weights, newest_first)) / sum(weights)
+def _units_in(period: int) -> Column:
+    return F.zeroifnull(F.get(F.filter("sales", lambda sale: sale["period"] == period)["units"], 0))
 
 
-def _best_decay(demand: DataFrame, newest_first: list[str]) -> float:
-    latest, *earlier = newest_first
+def _weighted_mean(periods: list[int], decay: float) -> Column:
+    """A product's mean units over some periods, newest first, each weighted by ``decay`` to the power of its age."""
+    newest = periods[0]
+    sales = F.filter("sales", lambda sale: sale["period"] >= newest)
+    total = F.aggregate(sales, F.lit(0.0), lambda so_far, sale: so_far + sale.units * decay ** (sale.period - newest))
+    return total / sum(decay ** (period - newest) for period in periods)
+
+
+def _best_decay(demand: DataFrame, periods: list[int]) -> float:
+    latest, *earlier = periods
     if not earlier:
         return DECAYS[0]
-    errors = demand.agg(*[F.sum(F.abs(F.col(latest) - _weighted_mean(earlier, decay))) for decay in DECAYS]).first()
+    errors = demand.agg(*[F.sum(F.abs(_units_in(latest) - _weighted_mean(earlier, decay))) for decay in DECAYS]).first()
     return min(zip(errors, DECAYS))[1]

@@ -15,21 +15,26 @@ from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
-# The model is a set of association rules: a product suggests every other one that is in enough of its orders.
-MIN_SHARED_ORDERS = 4
-MIN_CONFIDENCE = 0.05
-
 # Imaginary orders added to a product's own, so that a rarely sold one recommends with less confidence.
 SHRINKAGE_ORDERS = 10
 
 
 def cross_sell_recommendations(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2026, 6, 6), per_customer: int = 5
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = date(2026, 6, 6),
+    per_customer: int = 5,
+    min_shared_orders: int = 4,
+    min_confidence: float = 0.05,
 ) -> DataFrame:
     """Rank active products that each customer hasn't bought, learning only from purchases before ``cutoff``.
 
     A product's score is the chance that it is in any order, plus the mean chance that it is in an order with one
     of the customer's products. Best sellers fill up the list, so it is short only if the catalogue runs out.
+
+    The model is a set of association rules from all purchases: a product suggests each one that is in at least
+    ``min_shared_orders`` of its orders, and in at least the share ``min_confidence`` of them.
     """
     tables = open_tables(spark, source)
     orders = facts.of_known_customers(facts.completed_orders(tables).where(F.col("order_date") < cutoff), tables)
@@ -37,13 +42,13 @@ def cross_sell_recommendations(
     purchases = stage(purchases.select("order_id", "customer_id", "product_id"))
     (charts, neighbours), owned = run_together(
         spark,
-        lambda: _learn(purchases, tables.products),
+        lambda: _learn(purchases, tables.products, min_shared_orders, min_confidence),
         lambda: stage(purchases.select("customer_id", "product_id").distinct()),
     )
     return _recommend(owned, charts, neighbours, per_customer)
 
 
-def _learn(purchases: DataFrame, catalogue: DataFrame) -> list[DataFrame]:
+def _learn(purchases: DataFrame, catalogue: DataFrame, min_shared: int, min_confidence: float) -> list[DataFrame]:
     """The two parts of the model: the best-seller charts and each product's neighbours."""
     sales = purchases.groupBy("product_id").agg(
         F.count("*").alias("support"), F.count_distinct("customer_id").alias("buyers")
@@ -52,7 +57,7 @@ def _learn(purchases: DataFrame, catalogue: DataFrame) -> list[DataFrame]:
     return run_together(
         purchases.sparkSession,
         lambda: stage(_charts(purchases, products)),
-        lambda: stage(_neighbours(purchases, products)),
+        lambda: stage(_neighbours(purchases, products, min_shared, min_confidence)),
     )
 
 
@@ -87,16 +92,16 @@ def _charts(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return placed.select("product_id", "chart_place", _chance(F.col("support"), F.lit(orders)).alias("prior"))
 
 
-def _neighbours(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbours(purchases: DataFrame, products: DataFrame, min_shared: int, min_confidence: float) -> DataFrame:
     """For each product, the ones that are likely to be in the same order, with that chance as ``affinity``."""
     ranks = products.select("product_id", F.struct("support", "product_id").alias("rank"))
-    pairs = Baskets(purchases, ranks, MIN_SHARED_ORDERS).frequent_pairs()
+    pairs = Baskets(purchases, ranks, min_shared).frequent_pairs()
     both_ways = F.stack(F.lit(2), "anchor", "partner", "partner", "anchor").alias("product_id", "neighbour")
     tries = F.col("support") + SHRINKAGE_ORDERS
     return (
         pairs.select(both_ways, "together")
         .join(products, "product_id")
-        .where(F.col("together") / tries >= MIN_CONFIDENCE)
+        .where(F.col("together") / tries >= min_confidence)
         .select("product_id", "neighbour", _chance(F.col("together"), tries).alias("affinity"))
     )
 
@@ -105,10 +110,11 @@ def _best_sellers(history: DataFrame, sizes: DataFrame, charts: DataFrame, count
     """Candidates that include each customer's first ``count`` unbought products in the charts.
 
     Each of those is at most ``count`` places after the top or after a product the customer owns, so they are found
-    without laying the charts out per customer.
+    without laying the charts out per customer. The top places go to everybody, so they are a constant and no join key.
     """
     owned_places = history.join(charts, "product_id").where(F.col("chart_place") < F.col("products_owned") + count)
-    tops = sizes.select("customer_id", F.lit(0).alias("after"))
-    starts = tops.union(owned_places.select("customer_id", "chart_place"))
-    places = F.explode(F.sequence(F.col("after") + 1, F.col("after") + count)).alias("chart_place")
-    return starts.select("customer_id", places).join(charts, "chart_place").select("customer_id", "product_id")
+    places = F.explode(F.sequence(F.col("chart_place") + 1, F.col("chart_place") + count)).alias("chart_place")
+    after_owned = owned_places.select("customer_id", places).join(charts, "chart_place")
+    top = [row.product_id for row in charts.where(F.col("chart_place") <= count).collect()]
+    at_top = sizes.select("customer_id", F.explode(F.lit(top).cast("array<bigint>")).alias("product_id"))
+    return at_top.union(after_owned.select("customer_id", "product_id"))
