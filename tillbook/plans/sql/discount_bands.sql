@@ -1,6 +1,9 @@
 -- uses: completed_lines
-SELECT ['0% (full price)', '1-5%', '6-10%', '11-15%', '16%+'][1 + least(ceil(discount_pct * 20)::INT, 4)]
-           AS discount_band,
+SELECT CASE WHEN discount_pct = 0 THEN '0% (full price)'
+            WHEN discount_pct <= 0.05 THEN '1-5%'
+            WHEN discount_pct <= 0.10 THEN '6-10%'
+            WHEN discount_pct <= 0.15 THEN '11-15%'
+            ELSE '16%+' END AS discount_band,
        count(*) AS order_lines, sum(quantity)::BIGINT AS units_sold,
        round(avg(quantity)::DECIMAL(38, 8), 2)::DOUBLE AS avg_units_per_line,
        round(sum(value), 2) AS revenue, round(sum(given_away), 2) AS discount_given,

@@ -1,11 +1,11 @@
 -- uses: buyers
 SELECT *,
-       CASE WHEN rfm_cell GLOB '[45][45][45]' THEN 'Champions'
-            WHEN rfm_cell GLOB '[345][345]?' THEN 'Loyal'
-            WHEN rfm_cell GLOB '[45][12]?' THEN 'New / Promising'
-            WHEN rfm_cell GLOB '[12][45]?' THEN 'At Risk - was valuable'
-            WHEN rfm_cell GLOB '[12]?[45]' THEN 'Cannot Lose Them'
-            WHEN rfm_cell GLOB '[12]??' THEN 'Hibernating'
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'New / Promising'
+            WHEN r_score <= 2 AND f_score >= 4 THEN 'At Risk - was valuable'
+            WHEN r_score <= 2 AND m_score >= 4 THEN 'Cannot Lose Them'
+            WHEN r_score <= 2 THEN 'Hibernating'
             ELSE 'Needs Attention' END AS segment
 FROM (
     SELECT customer_id, name, city, DATE '2026-09-04' - last_order_date AS recency_days, orders AS frequency,
