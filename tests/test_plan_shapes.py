@@ -49,6 +49,16 @@ def test_a_report_does_not_pay_for_measures_it_leaves_out(plan_of):
     assert "distinct" not in plan and "Window" not in plan and "email" not in plan
 
 
+def test_a_short_window_picks_its_lines_before_they_meet_the_products(spark, sample_dir):
+    plan = QUERIES["recent_90_days"](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(product_id.*Join LeftSemi, \(order_id", plan, re.DOTALL)
+
+
+def test_lines_are_joined_only_twice_for_their_list_prices(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert len(re.findall(r"Project \[order_item_id.*\n.*Join", plan_of("price_as_of"))) == 2
+
+
 def test_ranks_per_category_are_cut_short_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_products_per_category"))
 

@@ -33,6 +33,17 @@ def completed_orders(tables: Tables) -> DataFrame:
     return tables.order_headers.where(is_completed())
 
 
+def narrowed_to(orders: DataFrame, tables: Tables) -> Tables:
+    """The tables with only some orders and their lines and payments, so that later joins and sums skip all others."""
+
+    def read(name: str) -> DataFrame:
+        if name in ("order_items", "payments"):
+            return tables.read(name).join(orders, "order_id", "left_semi")
+        return orders if name == "order_headers" else tables.read(name)
+
+    return Tables(read)
+
+
 def of_known_customers(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose ``customer_id`` is in the customers table."""
     return rows.join(tables.customers, "customer_id", "left_semi")

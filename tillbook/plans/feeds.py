@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.conditions import fails
 from tillbook.functions.dates import days_apart, month_of, utc_date
 from tillbook.functions.money import money
-from tillbook.operators.combine import look_up, run_together
+from tillbook.operators.combine import look_up, run_together, union_all
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordered import scan_in_order
-from tillbook.schema import FRACTION, ORDER_ITEMS, ORDER_STATUSES
+from tillbook.schema import FRACTION, ORDER_ITEMS, ORDER_STATUSES, PRICE_HISTORY, STATUS_HISTORY, STATUS_LOG
 from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
@@ -103,19 +103,37 @@ def changes_status() -> Column:
     return F.col("new_status") != F.col("old_status")
 
 
+def _status_changes(tables: Tables) -> DataFrame:
+    """The changes in the stored history, if there is one, and those of the updates that it doesn't cover yet."""
+    updates, columns = tables.status_updates, ["order_id", "changed_at", "update_id", "new_status"]
+    if tables.has(STATUS_LOG):
+        updates = updates.join(tables.read(STATUS_LOG), "update_id", "left_anti")
+    changes = with_old_status(stage(accepted(screen_status_updates(updates, tables)))).where(changes_status())
+    stored = [tables.read(STATUS_HISTORY)] if tables.has(STATUS_HISTORY) else []
+    return union_all(rows.select(columns) for rows in (changes, *stored))
+
+
+def _price_versions(tables: Tables) -> DataFrame:
+    """Each product's opening price and its changes. Once those are merged, only the history knows the former."""
+    columns = ["product_id", "valid_from", "changed_at", "price_change_id", "price"]
+    changes = accepted(screen_price_changes(tables.price_changes, tables)).withColumnRenamed("new_price", "price")
+    versions, products = changes.select(columns), tables.products
+    if tables.has(PRICE_HISTORY):
+        history = tables.read(PRICE_HISTORY)
+        versions = versions.union(history.select(columns))
+        products = products.join(history.where("version_no = 1"), "product_id", "left_anti")
+    openings = products.select("product_id", "price", F.lit(PRICES_KNOWN_FROM).alias("valid_from"))
+    return versions.unionByName(openings, allowMissingColumns=True)
+
+
 def shipping_times(spark: SparkSession, source: Source) -> DataFrame:
     """When each order first changed to shipped, how long that took, and when it was next completed."""
     tables = open_tables(spark, source)
-    updates = stage(accepted(screen_status_updates(tables.status_updates, tables)))
+    changes = stage(_status_changes(tables))
     moment = F.struct("changed_at", "update_id")
-    shipments = stage(
-        with_old_status(updates)
-        .where(changes_status() & (F.col("new_status") == "SHIPPED"))
-        .groupBy("order_id")
-        .agg(F.min(moment).alias("shipment"))
-    )
+    shipments = stage(changes.where("new_status = 'SHIPPED'").groupBy("order_id").agg(F.min(moment).alias("shipment")))
     completions = (
-        updates.where(F.col("new_status") == "COMPLETED")
+        changes.where(F.col("new_status") == "COMPLETED")
         .join(shipments, "order_id")
         .where(moment > F.col("shipment"))
         .select("order_id", F.col("changed_at").alias("completed_at"))
@@ -144,35 +162,34 @@ def price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     with orders that it touches, so a line meets at most 31 candidates however often its product is repriced.
     """
     tables = open_tables(spark, source)
-    changes = accepted(screen_price_changes(tables.price_changes, tables))
-    changes = changes.select("product_id", "valid_from", "changed_at", "price_change_id", "new_price")
+    # Earlier orders meet the opening price too, which tells that their product is known, and are then left unpriced.
+    priced_on = F.greatest("order_date", F.lit(PRICES_KNOWN_FROM))
     next_change = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
-    last_order_date = F.lit(tables.order_headers.agg(F.max("order_date")).first()[0]).cast("date")
+    last_order_date = F.lit(tables.order_headers.agg(F.max(priced_on)).first()[0]).cast("date")
     months = F.sequence(month_of("valid_from"), month_of("valid_to"), F.expr("INTERVAL 1 MONTH"))
     prices = (
-        latest_per_key(changes, ["product_id", "valid_from"], ["changed_at", "price_change_id"])
+        latest_per_key(_price_versions(tables), ["product_id", "valid_from"], ["changed_at", "price_change_id"])
         .withColumn("valid_to", F.least(next_change - 1, last_order_date))
         .where(F.col("valid_from") <= F.col("valid_to"))
-        .select(F.col("product_id").alias("priced_id"), "new_price", "valid_from", "valid_to")
+        .select(F.col("product_id").alias("priced_id"), "price", "valid_from", "valid_to")
         .withColumn("month", F.explode(months))
     )
     in_force = (
         (F.col("product_id") == F.col("priced_id"))
-        & (month_of("order_date") == F.col("month"))
-        & F.col("order_date").between(F.col("valid_from"), F.col("valid_to"))
+        & (month_of(priced_on) == F.col("month"))
+        & priced_on.between(F.col("valid_from"), F.col("valid_to"))
     )
     has_price = F.col("order_date") >= PRICES_KNOWN_FROM
     return (
-        tables.order_items.join(tables.products, "product_id")
-        .join(tables.order_headers, "order_id")
-        .join(prices, in_force, "left")
+        tables.order_items.join(tables.order_headers, "order_id")
+        .join(prices, in_force)
         .select(
             "order_item_id",
             "product_id",
             "order_date",
             "unit_price",
-            F.when(has_price, F.coalesce("new_price", "price")).alias("list_price"),
-            F.when(has_price, F.coalesce("valid_from", F.lit(PRICES_KNOWN_FROM))).alias("valid_from"),
+            F.when(has_price, F.col("price")).alias("list_price"),
+            F.when(has_price, F.col("valid_from")).alias("valid_from"),
         )
         .withColumn("price_gap", money(F.col("unit_price") - F.col("list_price")))
     )

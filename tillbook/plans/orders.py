@@ -11,6 +11,7 @@ from tillbook.functions.measures import is_completed, line_total, orders_and_rev
 from tillbook.functions.money import money_or_zero, money_per, money_sum, percent, ratio
 from tillbook.operators.combine import left_join_many
 from tillbook.plans import facts
+from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source, Tables
 from tillbook.sources.warehouse import open_tables
 
@@ -37,7 +38,8 @@ def order_line_detail(
     """A period's order lines with customer and product, once per successful payment or marked as unpaid."""
     tables = open_tables(spark, source)
     orders = tables.order_headers.where(F.col("order_date").between(first_day, last_day))
-    return _lines_beside_payments(orders, tables.payments.where(payment_is("PAID")), tables).select(
+    paid = stage(facts.narrowed_to(orders, tables).payments.where(payment_is("PAID")))
+    return _lines_beside_payments(orders, paid, tables).select(
         "order_id",
         "order_date",
         "customer_name",

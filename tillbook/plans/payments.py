@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import days_since, month_of
 from tillbook.functions.measures import payment_is, payment_totals
 from tillbook.functions.money import money, money_or_zero, money_sum, percent
 from tillbook.plans import facts
+from tillbook.schema import ANALYSIS_DATE
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
 
@@ -42,6 +45,40 @@ def uncollected_orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def open_balances(spark: SparkSession, source: Source, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Every order whose net cash differs from what is due, with a finding: still owed, overpaid or to be refunded.
+
+    Nothing is due for a cancelled, returned or unknown order. The balances add up to all that is due less all cash.
+    """
+    tables = open_tables(spark, source)
+    cash = tables.payments.groupBy("order_id").agg(*payment_totals())
+    is_reversed = F.col("status").isin("CANCELLED", "RETURNED")
+    due = money_or_zero(F.when(~is_reversed, F.col("total_amount")))
+    collected = money_or_zero(F.col("paid_amount") - F.col("refunded_amount"))
+    finding = (
+        F.when(F.isnull("status"), "UNKNOWN_ORDER")
+        .when(collected < 0, "OVER_REFUNDED")
+        .when(is_reversed, "REFUND_DUE")
+        .when(collected > due, "OVERPAID")
+        .when(collected == 0, "UNPAID")
+        .otherwise("PART_PAID")
+    )
+    return (
+        tables.order_headers.join(cash, "order_id", "full")
+        .where(due != collected)
+        .select(
+            "order_id",
+            "customer_id",
+            "status",
+            days_since("order_date", as_of).alias("age_days"),
+            due.alias("amount_due"),
+            collected.alias("net_collected"),
+            money(due - collected).alias("balance"),
+            finding.alias("finding"),
+        )
+    )
+
+
 def booked_vs_settled(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, the value of shipped and completed orders against the net cash that arrived in that month."""
     tables = open_tables(spark, source)

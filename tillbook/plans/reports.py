@@ -212,10 +212,10 @@ def loss_analysis(spark: SparkSession, source: Source) -> DataFrame:
 
 def recent_90_days(spark: SparkSession, source: Source, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
     """Current trading: orders since 90 days before ``as_of``, including those still on their way."""
-    start = as_of - RECENT_PERIOD
+    tables, start = open_tables(spark, source), as_of - RECENT_PERIOD
+    is_current = (F.col("order_date") >= start) & F.col("status").isin("PLACED", "SHIPPED", "COMPLETED")
     return (
-        facts.order_facts(open_tables(spark, source))
-        .where((F.col("order_date") >= start) & F.col("status").isin("PLACED", "SHIPPED", "COMPLETED"))
+        facts.order_facts(facts.narrowed_to(tables.order_headers.where(is_current), tables))
         .agg(
             *orders_and_revenue(),
             F.count_distinct("customer_id").alias("active_customers"),

@@ -187,3 +187,9 @@ FEED_SCHEMAS = {
 }
 
 INPUT_SCHEMAS = {name: table.ddl for name, table in STORED_TABLES.items()} | FEED_SCHEMAS
+
+# Tables that jobs keep and that queries consult where they exist: every version of each list price, every status
+# update that counts, and every change of a status.
+PRICE_HISTORY = "product_price_history"
+STATUS_LOG = "order_status_log"
+STATUS_HISTORY = "order_status_history"

@@ -19,6 +19,10 @@ class Tables:
     def __init__(self, read: Callable[[str], DataFrame]):
         self.read = read
 
+    def has(self, name: str) -> bool:
+        """Whether the table can be read."""
+        return name in INPUT_SCHEMAS
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_SCHEMAS:
             raise AttributeError(name)
