@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +94,15 @@ def input_rows(folder: str, name: str) -> list[tuple]:
     return rows_of(pq.read_table(f"{folder}/{name}.parquet"))
 
 
+def csv_rows(folder: str) -> list[dict]:
+    """An export as a program other than Spark reads it."""
+    rows = []
+    for part in sorted(Path(urlparse(folder).path).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def run_sql(folder: str, text: str) -> pa.Table:
     """Run SQL in DuckDB over an input folder."""
     with duckdb.connect() as connection:

@@ -81,7 +81,7 @@ def test_late_status_updates_correct_the_history(interrupted, awkward_dir):
 def test_late_line_edits_do_not_undo_newer_ones(interrupted, awkward_dir):
     result, warehouse = interrupted["stream_order_totals"].result()
     assert_same_rows(result, stated_result(awkward_dir, "stream_order_totals"))
-    assert_same_rows(warehouse.order_items, stated_result(awkward_dir, "merge_item_changes"))
+    assert_same_rows(warehouse.order_items, stated_result(awkward_dir, "edited_lines"))
 
 
 def test_late_price_changes_take_their_place_in_the_history(interrupted, awkward_dir):

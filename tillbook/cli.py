@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.end_to_end import run_end_to_end
 from tillbook.jobs.layouts import compact_tables
+from tillbook.jobs.report_pack import in_reading_order
 from tillbook.plans.sql_functions import register_sql_functions
 from tillbook.plans.views import register_views
 from tillbook.registry import find_queries
@@ -40,7 +41,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.query)}
-    return _deliver(options.query(spark, options.input, **parameters), options)
+    return _deliver(in_reading_order(options.query, options.query(spark, options.input, **parameters)), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -111,7 +112,7 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Callable[..., DataFr
         parser.add_argument(
             "--output" if parameter.name == "output_dir" else f"--{parameter.name.replace('_', '-')}",
             dest=parameter.name,
-            type=date.fromisoformat if kind is date else kind,
+            type=kind.fromisoformat if issubclass(kind, date) else kind,
             nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
             default=parameter.default,
             help="default: %(default)s",

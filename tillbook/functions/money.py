@@ -11,6 +11,9 @@ MONEY = "decimal(18,2)"
 CENT = Decimal("0.01")
 BASIS_POINTS = 10_000
 
+# The most that a money column of a stored table holds.
+LARGEST_STORED = Decimal("9999999999.99")
+
 # Holds any sum of unrounded line values, and leaves Spark the digits to scale it up without rounding.
 EXACT = "decimal(30,6)"
 

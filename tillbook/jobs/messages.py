@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,12 @@ def quarantine(warehouse: Warehouse, feed: str, screened: DataFrame) -> None:
     warehouse.append(table, warehouse.unseen(rejected, table, columns[0]))
 
 
+def hold_back(warehouse: Warehouse, table: str, rows: DataFrame, key: str, fits: Column) -> None:
+    """Quarantine the rows with a value too large to store, and release earlier ones whose value now ``fits``."""
+    if warehouse.has(table) or not rows.where(~fits).isEmpty():
+        warehouse.upsert(table, rows.withColumn("reject_reason", F.lit("TOO_LARGE")), [key], delete_if=fits)
+
+
 def not_superseded(warehouse: Warehouse, messages: DataFrame, applied: str, key: str, message_id: str) -> DataFrame:
     """The messages that are later than the one which the table ``applied`` remembers for their ``key``."""
     if not warehouse.has(applied):

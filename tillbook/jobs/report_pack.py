@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from datetime import date
@@ -13,14 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.combine import run_together, union_all
-from tillbook.plans import facts, reports, views
+from tillbook.plans import customers, facts, products, reports, rfm, views
 from tillbook.schema import ANALYSIS_DATE
 from tillbook.sources.csv_reports import read_report, write_report
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.warehouse import Warehouse, changing
+from tillbook.sources.warehouse import EXPORT_VERSIONS, Warehouse, changing
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
+# The long listings, which are only sorted when someone is to read them, and the expressions to sort them by.
+READING_ORDERS = {
+    products.product_pareto: ("rank",),
+    rfm.win_back_list: ("call_order",),
+    customers.repeat_gaps: ("avg_days_between_orders", "customer_id"),
+    products.product_margin_bands: ("-margin_pct", "-price", "product_id"),
+}
+
+
+def in_reading_order(query: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+    """A query's result in the order to show it in."""
+    return rows.orderBy(*map(F.expr, READING_ORDERS[query])) if query in READING_ORDERS else rows
+
+
+def listing_builders(as_of: date = ANALYSIS_DATE) -> dict[str, Report]:
+    """The listings by name, each in its reading order."""
+
+    def build(query: Callable[..., DataFrame], spark: SparkSession, source: Source) -> DataFrame:
+        dated = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
+        return in_reading_order(query, query(spark, source, **dated))
+
+    return {query.__name__: partial(build, query) for query in READING_ORDERS}
+
 
 def report_builders(as_of: date = ANALYSIS_DATE) -> dict[str, Report]:
     """The reports by the name they are exported under."""
@@ -46,11 +70,13 @@ def export_report_pack(
 ) -> DataFrame:
     """Export all reports; returns each one's header and the number of rows read back from its files.
 
-    The new pack replaces an earlier one in a single commit. ``Warehouse.exports`` says where the current files are.
+    Each report lies in ``reports/<name>`` in the output folder. Only when all are written do they take the place of
+    an earlier pack, so a plain CSV reader finds one complete copy there.
     """
     with changing(spark, data_dir, output_dir) as warehouse, shared_facts(warehouse):
         builders = report_builders(as_of)
-        exported = run_together(spark, *[partial(export_report, warehouse, *report) for report in builders.items()])
+        drafts = run_together(spark, *[partial(export_report, warehouse, *report) for report in builders.items()])
+    exported = [read_report(spark, warehouse.exports[name], rows.schema) for name, rows in zip(builders, drafts)]
     return union_all(
         rows.agg(
             F.lit(name).alias("report"),
@@ -62,10 +88,10 @@ def export_report_pack(
 
 
 def export_report(warehouse: Warehouse, name: str, build: Report) -> DataFrame:
-    """Write one report as the warehouse's export of that name, and return it as read back."""
-    rows, folder = build(warehouse.spark, warehouse), warehouse.new_folder(name)
+    """Write one report as the warehouse's export of that name; returns it read back, valid until the commit."""
+    rows, folder = build(warehouse.spark, warehouse), warehouse.new_folder(EXPORT_VERSIONS)
     write_report(rows, folder)
-    warehouse.exports[name] = folder
+    warehouse.export(name, folder)
     return read_report(warehouse.spark, folder, rows.schema)
 
 

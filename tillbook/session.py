@@ -16,6 +16,14 @@ AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Stream state grows with the orders.
+STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These give way to whatever the cluster or the caller has configured.
 UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,11 +32,7 @@ UNLESS_CONFIGURED = {
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Stream state grows with the orders, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_OFF_THE_HEAP,
 }
 
 

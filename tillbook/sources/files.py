@@ -26,6 +26,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder, if it exists, a path that is still free."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    if system.exists(location):
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(location, target):
+            raise FileExistsError(new_path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = locate(spark, pattern)

@@ -7,6 +7,7 @@ changes nothing for them::
     <folder>/<table>.parquet          an input table, as delivered
     <folder>/<table>/<write id>/      rows written by a job
     <folder>/_manifests/<n>.json      the tables after the n-th commit
+    <folder>/reports/<name>/          the current copy of a CSV export
 
 A manifest may name folders anywhere, so appending to a table or changing some of its rows writes those rows only.
 """
@@ -14,6 +15,7 @@ A manifest may name folders anywhere, so appending to a table or changing some o
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -29,9 +31,12 @@ from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
 from tillbook.sources import files, scratch
 from tillbook.sources.tables import Source, Tables
 
-# Beyond this many, a table's patches or appended folders are merged into one, which keeps reads cheap under a stream.
+# Beyond this many, a table's newest patches or appended folders are merged, which keeps reads cheap under a stream.
 MAX_INCREMENTS = 16
 
+# Where exports are written before they are published, and kept after they are superseded.
+EXPORT_VERSIONS = "_report_versions"
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -46,6 +51,7 @@ class TableFiles:
     key: Sequence[str] = ()
     revision: int = 0
     properties: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
 
 
 class Warehouse(Tables):
@@ -71,17 +77,34 @@ class Warehouse(Tables):
             self.commits = _commit_number(latest)
             self.tables = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
             self.exports, self.started_at = manifest["exports"], manifest["started_at"]
+        # For each export that the next commit changes, the folder with its new content, or None to withdraw it.
+        self._drafts: dict[str, str | None] = {}
 
     def start_from(self, data_dir: str) -> None:
         """Forget this folder's tables and exports, and take over the tables of ``data_dir`` without copying."""
         self.tables = Warehouse(self.spark, data_dir).tables
-        self.exports = {}
+        self._drafts, self.exports = dict.fromkeys(self.exports), {}
         self.started_at = self.commits
 
     def has(self, name: str) -> bool:
         """Whether the table is an input or has been written by a job."""
         return name in self.tables
 
+    def version(self, name: str) -> int:
+        """A fingerprint of a table's files, by which whatever was derived from it can tell that it is stale."""
+        entry = self.tables[name]
+        return fingerprint(*sorted(self._scan(entry).inputFiles()), *entry.patches)
+
+    def remember(self, name: str, **properties: int) -> None:
+        """Add to a table's properties."""
+        entry = self.tables[name]
+        self.tables[name] = dataclasses.replace(entry, properties=entry.properties | properties)
+
+    def read_through(self, name: str, copy: str) -> DataFrame:
+        """A table's current rows, with a differently sorted ``copy`` of its first folder in that folder's place."""
+        entry = self.tables[name]
+        return self._rows(dataclasses.replace(entry, folders=[*self.tables[copy].folders, *entry.folders[1:]]))
+
     def unseen(self, rows: DataFrame, name: str, key: str) -> DataFrame:
         """The rows whose ``key`` is not in a table yet; all of them if the table has never been written."""
         if not self.has(name):
@@ -94,10 +117,16 @@ class Warehouse(Tables):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, **properties: int) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as written."""
-        rows = _declared_columns(name, rows)
-        folder = self._write(name, rows, partition_by)
-        revision = self._entry(name, rows).revision + 1
-        self.tables[name] = TableFiles(_ddl(rows), [folder], revision=revision, properties=properties)
+        # A stored table can be split by a column that it doesn't have, which then only names its subfolders.
+        helper = [partition_by] if partition_by and name in STORED_TABLES else []
+        rows = _declared_columns(name, rows, *map(F.col, helper))
+        self.tables[name] = TableFiles(
+            _ddl(rows.drop(*helper)),
+            [self._write(name, rows, partition_by)],
+            revision=self._entry(name, rows).revision + 1,
+            properties=properties,
+            partition_by=partition_by,
+        )
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -109,7 +138,8 @@ class Warehouse(Tables):
             return
         rows, earlier = _declared_columns(name, rows), entry.folders
         if len(earlier) > MAX_INCREMENTS:
-            rows, earlier = self.spark.read.schema(entry.ddl).parquet(*earlier[1:]).unionByName(rows), earlier[:1]
+            merged = self._newest_alike(earlier[1:])
+            rows, earlier = self._scan(TableFiles(entry.ddl, merged)).unionByName(rows), earlier[: -len(merged)]
         self._change(name, entry, folders=[*earlier, self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> None:
@@ -125,15 +155,26 @@ class Warehouse(Tables):
         patch = _declared_columns(name, rows, *marks, F.lit(entry.revision).cast("bigint").alias("_revision"))
         earlier = entry.patches
         if len(earlier) >= MAX_INCREMENTS:
-            patch, earlier = latest_per_key(self._read_patches(entry).unionByName(patch), key, ["_revision"]), ()
+            merged = self._newest_alike(earlier)
+            patch = self._read_patches(dataclasses.replace(entry, patches=merged)).unionByName(patch)
+            patch, earlier = latest_per_key(patch, key, ["_revision"]), earlier[: -len(merged)]
         self._change(name, entry, patches=[*earlier, self._write(name, patch)], key=list(key))
 
+    def export(self, name: str, draft: str) -> None:
+        """Have the next commit move a written folder to the export's path, which is the same in every run."""
+        self._drafts[name], self.exports[name] = draft, self._export_path(name)
+
     def commit(self) -> None:
-        """Publish every change made so far, at once."""
+        """Publish every change to the tables at once, and then swap in the new exports, archiving the old ones."""
+        archives = {name: self.new_folder(EXPORT_VERSIONS) for name in self._drafts}
         tables = {name: dataclasses.asdict(entry) for name, entry in self.tables.items()}
         manifest = {"started_at": self.started_at, "exports": self.exports, "tables": tables}
         files.create(self.spark, self._manifest_path(self.commits + 1), json.dumps(manifest, indent=1).encode())
         self.commits += 1
+        for name, archive in archives.items():
+            files.move(self.spark, self._export_path(name), archive)
+            if draft := self._drafts.pop(name):
+                files.move(self.spark, draft, self._export_path(name))
 
     def superseded_paths(self) -> list[str]:
         """The folders and manifests here that the latest commit doesn't need. They are never removed automatically.
@@ -146,8 +187,14 @@ class Warehouse(Tables):
         return [path for path in written if path not in in_use and _commit_number(path) <= self.commits]
 
     def _read(self, name: str) -> DataFrame:
-        entry = self.tables[name]
-        rows = self.spark.read.schema(entry.ddl).parquet(*entry.folders)
+        return self._rows(self.tables[name])
+
+    def _scan(self, entry: TableFiles) -> DataFrame:
+        split_by_helper = entry.partition_by is not None and f"{entry.partition_by} " not in entry.ddl
+        return self.spark.read.schema(entry.ddl).parquet(*entry.folders, recursiveFileLookup=split_by_helper)
+
+    def _rows(self, entry: TableFiles) -> DataFrame:
+        rows = self._scan(entry)
         if not entry.patches:
             return rows
         key, patched = list(entry.key), self._read_patches(entry)
@@ -159,6 +206,16 @@ class Warehouse(Tables):
     def _read_patches(self, entry: TableFiles) -> DataFrame:
         return self.spark.read.schema(f"{entry.ddl}, _deleted boolean, _revision bigint").parquet(*entry.patches)
 
+    def _newest_alike(self, folders: Sequence[str]) -> Sequence[str]:
+        """The newest folders, up to one that outweighs them, so that a row is rewritten only as its folder grows."""
+        count, total = 1, files.size(self.spark, folders[-1])
+        while count < len(folders) and (size := files.size(self.spark, folders[-count - 1])) <= 2 * total:
+            count, total = count + 1, total + size
+        return folders[-count:]
+
+    def _export_path(self, name: str) -> str:
+        return f"{self.folder}/reports/{name}"
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder, partitionBy=partition_by)
@@ -174,6 +231,11 @@ class Warehouse(Tables):
         return f"{self.folder}/_manifests/{number:08d}.json"
 
 
+def fingerprint(*paths: str) -> int:
+    """A number that stands for a list of paths in a table's properties."""
+    return int(hashlib.sha256("\n".join(paths).encode()).hexdigest()[:15], 16)
+
+
 def _commit_number(path: str) -> int:
     """The commit that a manifest or a written folder belongs to, with which its name begins."""
     return int(path.rpartition("/")[2][:8])

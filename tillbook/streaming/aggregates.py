@@ -1,7 +1,7 @@
 """Live aggregates in Spark's state store. Each batch emits the groups it changed, which are upserted as totals.
 
 Every task sums its own rows first, so a hot order, month or day reaches the state as one row per task. The state
-has an entry per order or per month and customer; ``build_session`` keeps it in RocksDB rather than on the heap.
+has an entry per order or per month and customer, and is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations

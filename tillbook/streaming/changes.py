@@ -43,7 +43,7 @@ def stream_place_orders(
     warehouse = _merge_feed(feed, ordering.place_requests, ordering.DECISIONS, data_dir, output_dir, every)
     return warehouse.read(ordering.DECISIONS).select(
         "request_id",
-        F.col("outcome").isin("PLACED", "OUT_OF_STOCK").alias("is_valid"),
+        F.col("outcome").isin("PLACED", "OUT_OF_STOCK", "TOO_LARGE").alias("is_valid"),
         (F.col("outcome") == "PLACED").alias("placed"),
         "order_id",
         F.col("quoted_total").alias("total_amount"),
@@ -67,7 +67,7 @@ def stream_status_audit(
 
     feed = read_stream(spark, data_dir, "status_updates", files_per_batch)
     warehouse = _merge_feed(feed, merge, statuses.PROGRESS, data_dir, output_dir, every)
-    return warehouse.read(statuses.PROGRESS).drop("opening_status")
+    return warehouse.read(statuses.PROGRESS).drop("opening_status", "earlier_changes", "opened_at")
 
 
 def stream_order_totals(
@@ -80,13 +80,15 @@ def stream_order_totals(
 ) -> DataFrame:
     """Apply line edits as they arrive and keep the touched orders' totals equal to their lines.
 
-    Returns every order's total and whether an edit has touched it.
+    Returns every order's total and whether an edit has touched it. A total too large for its header is returned and
+    quarantined, and the stream goes on.
     """
     feed = read_stream(spark, data_dir, "item_changes", files_per_batch)
     warehouse = _merge_feed(feed, lines.merge_lines_and_totals, lines.REFRESHED_TOTALS, data_dir, output_dir, every)
-    return warehouse.order_headers.join(warehouse.read(lines.REFRESHED_TOTALS), "order_id", "left").select(
-        "order_id", F.isnotnull("new_total").alias("touched"), money("total_amount").alias("total_amount")
-    )
+    touched = F.isnotnull("line_count")
+    total = F.when(touched, F.col("new_total")).otherwise(money("total_amount"))
+    orders = warehouse.order_headers.join(warehouse.read(lines.REFRESHED_TOTALS), "order_id", "left")
+    return orders.select("order_id", touched.alias("touched"), total.alias("total_amount"))
 
 
 def stream_price_history(

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import INPUT_SCHEMAS
+from tillbook.session import STATE_OFF_THE_HEAP, preferring
 from tillbook.sources import files, scratch
 from tillbook.sources.warehouse import Warehouse, changing
 
@@ -41,13 +42,14 @@ def run_stream(
 
     # When the folder starts afresh its tables forget what they were fed, so the stream has to start over too.
     progress = f"{folder}/_streams/{table}-{Warehouse(spark, folder).started_at}"
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(commit_batch)
         .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with preferring(spark, STATE_OFF_THE_HEAP):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
