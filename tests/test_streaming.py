@@ -70,7 +70,8 @@ def test_live_aggregates_end_equal_to_the_batch_result(interrupted, awkward_dir,
 def test_late_status_updates_correct_the_history(interrupted, awkward_dir):
     result, warehouse = interrupted["stream_status_audit"].result()
     assert_same_rows(result, stated_result(awkward_dir, "stream_status_audit"))
-    assert_same_rows(warehouse.read(statuses.HISTORY), stated_result(awkward_dir, "order_status_audit"))
+    changes = rows_of(stated_result(awkward_dir, "order_status_audit"))
+    assert_same_rows(warehouse.read(statuses.HISTORY), [(*change, "FEED", 0) for change in changes])
     current = ["order_id", "status"]
     expected = stated_result(awkward_dir, "apply_status_updates").select(current)
     assert_same_rows(warehouse.order_headers.select(current), expected)
