@@ -28,6 +28,9 @@ from tillbook.llm.parcels import PARCELS, Grouping, replies_by_part, shards_for,
 from tillbook.llm.word_ids import FIRST_WORD, EncodedCorpus, Part
 from tillbook.sources.scratch import discard
 
+# The words below this id make up most of any text, and are looked up directly instead of being searched for.
+_COMMON_IDS = 2**16
+
 
 @dataclass(frozen=True)
 class Discounts:
@@ -70,16 +73,22 @@ class Unigrams:
         freed = Discounts.good_turing(dict(zip(counts[rare], kinds[rare])), max_discounted).freed(counts)
         denominator, unknown = _leaving_room(self.tokens, freed @ kinds)
         self._first_ids = FIRST_WORD + bounds_of(kinds)[:-1]
+        self._common_steps = np.searchsorted(self._first_ids, np.arange(_COMMON_IDS), "right").astype(np.int32)
         self._counts = np.append(0, counts)
         self._probabilities = np.append(unknown, (counts - freed) / denominator)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each word occurs in the training documents."""
-        return self._counts[np.searchsorted(self._first_ids, ids, "right")]
+        return self._counts.take(self._steps(ids))
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
         """Each word's discounted probability."""
-        return self._probabilities[np.searchsorted(self._first_ids, ids, "right")]
+        return self._probabilities.take(self._steps(ids))
+
+    def _steps(self, ids: np.ndarray) -> np.ndarray:
+        steps, rare = self._common_steps.take(ids, mode="clip"), np.flatnonzero(ids >= _COMMON_IDS)
+        steps[rare] = np.searchsorted(self._first_ids, ids[rare], "right")
+        return steps
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, portions, split_words
 from tillbook.llm.corpus import store, texts_of
-from tillbook.llm.parcels import pack, unpack
 from tillbook.operators.ordered import scan_in_order
 from tillbook.sources.scratch import discard
 from tillbook.sources.shipping import ship_package
@@ -27,6 +26,9 @@ END = " "
 
 PART_BYTES = 7_000_000
 
+# A part numbers its own distinct words. An entry of its key holds such a code above the bits of the word's id.
+_ID_BITS = 35
+
 
 @dataclass(frozen=True)
 class EncodedCorpus:
@@ -48,10 +50,13 @@ class Part(NamedTuple):
     @classmethod
     def read(cls, row: pa.RecordBatch) -> Part:
         """Decode one row of ``EncodedCorpus.parts``."""
-        doc_ids, lengths, training, word_ids = (
-            row[name].flatten().to_numpy(zero_copy_only=False) for name in ("doc_ids", "lengths", "training", "word_ids")
+        doc_ids, lengths, training, key = (
+            row[name].flatten().to_numpy(zero_copy_only=False) for name in ("doc_ids", "lengths", "training", "key")
         )
-        return cls(doc_ids, lengths, training, word_ids[unpack(row["codes"], 1)[0][0]])
+        codes = np.frombuffer(row["codes"][0].as_buffer(), "<i4")
+        word_ids = np.full(codes.max() + 1, UNKNOWN)
+        word_ids[key >> _ID_BITS] = key & (2**_ID_BITS - 1)
+        return cls(doc_ids, lengths, training, word_ids.take(codes))
 
     def grams(self, order: int) -> np.ndarray:
         """One column for each token, holding the tokens before it and then itself."""
@@ -83,11 +88,10 @@ def encode_corpus(
 
     # A part asks once for each of its distinct words, so even the commonest word has only one row per part.
     asked = spelled.select("part", F.posexplode("words").alias("code", "word"))
-    answer = F.struct("code", F.coalesce("word_id", F.lit(UNKNOWN)).alias("word_id"))
-    answers = asked.join(vocabulary, "word", "left").groupBy("part").agg(F.collect_list(answer).alias("answers"))
-    word_ids = store(answers.select("part", F.sort_array("answers")["word_id"].alias("word_ids")))
-    parts = store(spelled.drop("words", "counts").join(word_ids, "part"))
-    discard(spelled, word_ids)
+    entry = F.col("code") * 2**_ID_BITS + F.coalesce("word_id", F.lit(UNKNOWN))
+    keys = store(asked.join(vocabulary, "word", "left").groupBy("part").agg(F.collect_list(entry).alias("key")))
+    parts = store(spelled.drop("words", "counts").join(keys, "part"))
+    discard(spelled, keys)
     tokens = parts.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0]
     return EncodedCorpus(vocabulary, parts, tokens or 0)
 
@@ -105,7 +109,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": _as_one_list(portion["doc_id"]),
                 "lengths": _as_one_list(words.counts + 1),
                 "training": _as_one_list(portion["training"]),
-                "codes": pack(codes[None]),
+                "codes": [codes.astype("<i4").tobytes()],
                 "words": _as_one_list(spellings),
                 "counts": _as_one_list(np.bincount(codes[learned], minlength=len(spellings))),
             }
