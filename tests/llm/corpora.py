@@ -16,7 +16,9 @@ from tillbook.sql_statements import statement
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "score kept keep_id words length count size row bits part start spans digest toxic component_id".split()
+CLASHING_COLUMNS = (
+    "score kept keep_id words length count size row bits part start spans digest toxic component_id".split()
+)
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -66,7 +66,7 @@ def extracted(spark, rows, **options) -> dict[int, str]:
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_sites_template_is_removed(spark, layout):
     pages = {number: site_page(layout, number) for number in range(1, 90)}
-    rows = [(number, f"https://{'WWW.' * (number % 2)}site.example/{number}", page) for number, (page, _) in pages.items()]
+    rows = [(n, f"https://{'WWW.' * (n % 2)}site.example/{n}", page) for n, (page, _) in pages.items()]
     assert extracted(spark, rows, batch_pages=30) == {number: text for number, (_, text) in pages.items()}
 
 
@@ -94,4 +94,4 @@ def test_the_sample_pages_give_their_article_elements(spark, data_root):
     for page in pq.read_table(data_root / "sf0.1" / "pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]

@@ -63,7 +63,8 @@ def test_the_query_sums_up_the_family_phrases(spark, larger_sample_dir):
     for doc_id, text in settled(sample_rows(larger_sample_dir)).items():
         row, places = found[doc_id], family_places(text)
         starts = [at for at, _ in places]
-        assert (row["n_base"], row["first_word"], row["last_word"]) == (len(starts), *(starts[:1] + starts[-1:] or [None] * 2))
+        assert row["n_base"] == len(starts)
+        assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
         assert set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}
         assert ("mit" in row["labels"].split(",")) == ("mit license" in " ".join(bare_words(text)))

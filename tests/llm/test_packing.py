@@ -46,7 +46,8 @@ def test_sequences_give_back_every_documents_ids(spark):
     pieces, sequences = packed.toArrow().to_pylist(), by_id(assemble_sequences(packed, pad_id=7), "sequence_id")
     restored = dict.fromkeys(settled(rows), b"")
     for piece in sorted(pieces, key=itemgetter("start")):
-        restored[piece["doc_id"]] += sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]]
+        sequence = sequences[piece["sequence_id"]]["ids"]
+        restored[piece["doc_id"]] += sequence[4 * piece["offset"] :][: 4 * piece["length"]]
     assert restored == token_bytes(settled(rows))
     for sequence_id, tokens in filled(pieces, "sequence_id", "offset").items():
         padding = np.frombuffer(sequences[sequence_id]["ids"], "<u4")[tokens:].tolist()

@@ -12,7 +12,9 @@ from tests.support import started_together
 from tillbook.llm import queries
 from tillbook.llm.corpus import store
 
-PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+PIECES = (
+    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+)
 COLUMNS = {
     "exact_dedup": "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
     "toxicity": "doc_id bigint, held_out boolean, score double, predicted int",

@@ -14,6 +14,7 @@ from tillbook.llm.suffix_order import sort_suffixes
 
 STORY, FOOTER = prose(1, 300), prose(2, 17)
 ASCII = prose(3, 80).encode("ascii", "ignore").decode()
+FRAGMENTS = [b"a", b"\x00", b"\xff", b"banana", b"mississippi river"]
 ROWS = [
     (1, f"<{ASCII}>"),
     (2, f"[{ASCII[:99]}]"),
@@ -44,11 +45,12 @@ def window_by_window(texts: dict[int, str], width: int) -> dict[int, tuple]:
 
 def removed(spark, rows, **options) -> dict[int, tuple]:
     found = by_id(remove_repeats(documents(spark, rows), **options))
-    return {key: (row["n_bytes"], [[*span.values()] for span in row["removed"]], row["kept"]) for key, row in found.items()}
+    spans = {key: [[span["start"], span["end"]] for span in row["removed"]] for key, row in found.items()}
+    return {key: (row["n_bytes"], spans[key], row["kept"]) for key, row in found.items()}
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"banana", b"mississippi river"]), min_size=1), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1), min_size=1))
 def test_the_parse_gives_the_true_suffix_order(pieces):
     texts = [b"".join(each) for each in pieces]
     suffixes = [text[start:] for text in texts for start in range(len(text))]
@@ -67,4 +69,5 @@ def test_removal_on_the_sample_documents(spark, larger_sample_dir):
 
 
 def test_texts_too_short_for_a_repeat_stay(spark):
-    assert removed(spark, [(1, "tiny"), (2, "tiny"), (3, None)]) == {1: (4, [], b"tiny"), 2: (4, [], b"tiny"), 3: (0, [], b"")}
+    found = removed(spark, [(1, "tiny"), (2, "tiny"), (3, None)])
+    assert found == {1: (4, [], b"tiny"), 2: (4, [], b"tiny"), 3: (0, [], b"")}

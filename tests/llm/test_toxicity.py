@@ -30,7 +30,8 @@ def labels_of(spark, rows):
 def test_unlabelled_documents_are_judged_by_their_whole_text(spark):
     rows = [*((doc_id, text_of(doc_id)) for doc_id in range(300)), *odd_rows()]
     rows.append((400, f"{prose(1, 50_000, vocabulary=300)} SNARFLE,DÖLT!"))
-    labels = [*((doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)), (0, 1), (4, 0), (None, 1), (201, None), (777, 1)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]
+    labels += [(0, 1), (4, 0), (None, 1), (201, None), (777, 1)]
     judged = by_id(judge_toxicity(documents(spark, rows), labels_of(spark, labels)))
     assert judged.keys() == settled(rows).keys()
     assert {doc_id for doc_id, row in judged.items() if row["rejected"]} == {*range(0, 300, 4), 400}
@@ -52,7 +53,8 @@ def test_the_training_sample_keeps_its_bound(spark):
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     cases = [("shy", 0.105, 0), ("shy", 0.305, 1), (None, 0.705, 0), (None, 1.0, 1)] * 20 + [("rare", 0.905, 0)]
-    scores = spark.createDataFrame([(n, *case[:2]) for n, case in enumerate(cases)], "doc_id long, lang string, score double")
+    scored = [(n, *case[:2]) for n, case in enumerate(cases)]
+    scores = spark.createDataFrame(scored, "doc_id long, lang string, score double")
     labels = labels_of(spark, [(n, case[2]) for n, case in enumerate(cases)])
     assert dict(calibrate_thresholds(scores, labels).collect()) == {"shy": 0.3, None: 0.71, "rare": 0.5}
 

@@ -78,7 +78,7 @@ def _terms(number: int, template: Template) -> dict:
     """What a match of the template is verified against."""
     words = _words(template.text)
     phrases = [_words(phrase) for phrase in template.key_phrases] or [words]
-    places = [[at for at in range(len(words)) if phrase and words[at : at + len(phrase)] == phrase] for phrase in phrases]
+    places = [[at for at in range(len(words)) if each and words[at : at + len(each)] == each] for each in phrases]
     if not all(places):
         raise ValueError(f"Each key phrase of the template {template.label!r} must be words of its text.")
     return {

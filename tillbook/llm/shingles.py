@@ -61,9 +61,8 @@ def outline_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
         (tokens,) = keys = _tokens(sets)
         frequencies = Grouping(keys).spread(Delivery.open(replies, 1).records[0])
         sizes = np.array([len(each) for each in sets])
-        prefixes, indexed = zip(
-            *(_prefix(tokens[start:end], frequencies[start:end], threshold) for start, end in pairwise(bounds_of(sizes)))
-        )
+        spans = pairwise(bounds_of(sizes))
+        prefixes, indexed = zip(*(_prefix(tokens[at:end], frequencies[at:end], threshold) for at, end in spans))
         return pa.table(
             {
                 "doc_id": part["doc_id"],

@@ -6,12 +6,14 @@ WITH items AS (
     FROM benchmark
 ), windows AS (
     SELECT item_id, least(len(words), 13) AS length,
-           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN generate_series(1, greatest(len(words) - 12, 1))]) AS phrase
+           unnest([array_to_string(words[i:i + 12], ' ')
+                   FOR i IN generate_series(1, greatest(len(words) - 12, 1))]) AS phrase
     FROM items
     WHERE len(words) > 0
 ), passages AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - length + 1)) AS start,
-           unnest([array_to_string(words[i:i + length - 1], ' ') FOR i IN generate_series(1, len(words) - length + 1)]) AS phrase
+           unnest([array_to_string(words[i:i + length - 1], ' ')
+                   FOR i IN generate_series(1, len(words) - length + 1)]) AS phrase
     FROM document_words, (SELECT DISTINCT length FROM windows)
 ), hits AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + length)) AS word

@@ -18,6 +18,6 @@ def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"Give the path of a tokenizer file, or set TOKENIZER_DIR to a folder with {default_name}.")
+            raise ValueError(f"Give a tokenizer file's path, or set TOKENIZER_DIR to a folder with {default_name}.")
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{default_name}"
     return spark.sparkContext.broadcast(files.read_text(spark, path))
