@@ -18,10 +18,14 @@ from tillbook.llm.corpus import literal_table, store
 from tillbook.llm.cutting_stock import cutting_plan
 from tillbook.llm.tokenization import ID_TYPE, tokenize
 from tillbook.operators.ordered import scan_in_order
+from tillbook.session import preferring
 from tillbook.sources.scratch import discard
 
 _PIECE = ("doc_id", "start", "length", "sequence_id", "offset")
 
+# On its way to Python a batch is held several times over, all outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def pack_documents(
     documents: DataFrame, *, tokenizer_path: str | None = None, end_id: int = 1, **plan_options
@@ -31,7 +35,8 @@ def pack_documents(
     Returns the pieces of ``plan_packing``, which takes the options, each with its ``ids`` and its document's
     ``doc_tokens``. Odd rows are treated as in ``tokenize``; even an empty text has one piece, its end id.
     """
-    tokens = store(tokenize(documents, tokenizer_path=tokenizer_path, end_id=end_id))
+    with preferring(documents.sparkSession, _SMALL_BATCHES):
+        tokens = store(tokenize(documents, tokenizer_path=tokenizer_path, end_id=end_id))
     pieces = plan_packing(tokens.select("doc_id", "doc_tokens"), **plan_options)
     by_document = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*_PIECE[1:])).alias("pieces"))
 

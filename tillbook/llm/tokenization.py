@@ -20,7 +20,7 @@ from tillbook.sources.shipping import ship_package
 ID_TYPE = np.dtype("<u4")
 
 # Each Python worker remembers the ids of this many bytes of distinct words.
-MAX_REMEMBERED_BYTES = 32_000_000
+MAX_REMEMBERED_BYTES = 14_000_000
 
 _PORTION_BYTES = 8_000_000
 _WORDS_PER_CALL = 2_000
@@ -43,6 +43,7 @@ def tokenize(documents: DataFrame, *, tokenizer_path: str | None = None, end_id:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             packed = byte_strings(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
             yield pa.record_batch({"doc_id": portion["doc_id"], "doc_tokens": np.diff(bounds), "ids": packed})
+            pa.default_memory_pool().release_unused()
 
     return texts_of(documents).mapInArrow(encode, "doc_id long, doc_tokens long, ids binary")
 
