@@ -11,6 +11,7 @@ from tests.support import executed_plan
 from tillbook import Tables
 from tillbook.operators.ordered import MAX_SLICES, scan_in_order
 from tillbook.registry import find_queries
+from tillbook.session import SPLIT_HOT_KEYS
 
 QUERIES = find_queries()
 
@@ -95,3 +96,67 @@ def test_hot_products_and_customers_are_split_when_nothing_can_be_broadcast(spar
     }
     plan = executed_plan(QUERIES["channel_performance"](spark, Tables(tables.get)))
     assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) == {"customer_id", "product_id"}
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's settings, in which nothing is broadcast and a few kilobytes count as skew."""
+    session = spark.newSession()
+    assert all(session.conf.get(name, None) is None for name in SPLIT_HOT_KEYS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return session
+
+
+def lopsided_shop(spark) -> Tables:
+    """One order and one product have a third of the lines each, and one customer has a third of the orders."""
+    rows, amount = spark.range(0, 60_000, 1, 8), "CAST(abs(hash(id)) / 1000 AS DECIMAL(12, 2))"
+    tables = {
+        "customers": rows.selectExpr("id AS customer_id"),
+        "products": rows.selectExpr(
+            "id AS product_id",
+            "'Kite' AS product_name",
+            "'Toys' AS category",
+            f"{amount} AS price",
+            f"{amount} AS cost_price",
+            "1 AS stock",
+            "true AS is_active",
+        ),
+        "order_items": rows.selectExpr(
+            "if(id % 3 = 1, 1, id) AS order_id",
+            "if(id % 3 = 2, 2, id) AS product_id",
+            "int(id % 99) AS quantity",
+            f"{amount} AS unit_price",
+            "CAST(0 AS DECIMAL(5, 4)) AS discount_pct",
+        ),
+        "order_headers": rows.selectExpr(
+            "id AS order_id",
+            "if(id % 3 = 0, 0, id) AS customer_id",
+            "date_add(DATE '2024-01-01', pmod(hash(id), 700)) AS order_date",
+            "'COMPLETED' AS status",
+        ),
+    }
+    return Tables(tables.get)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("product_performance", {"customer_id", "product_id", "order_id"}),
+        ("revenue_subtotals", {"product_id", "order_id"}),
+        ("category_margin", {"product_id", "order_id"}),
+        ("cross_sell_recommendations", {"product_id"}),
+    ],
+)
+def test_hot_keys_are_split_in_a_plain_session(plain_session, name, keys):
+    plan = executed_plan(QUERIES[name](plain_session, lopsided_shop(plain_session)))
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) >= keys
+
+
+def test_a_session_keeps_its_own_choice_about_hot_keys(plain_session):
+    (setting,) = SPLIT_HOT_KEYS
+    plain_session.conf.set(setting, "false")
+    QUERIES["category_margin"](plain_session, lopsided_shop(plain_session))
+    assert plain_session.conf.get(setting) == "false"

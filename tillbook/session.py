@@ -24,11 +24,13 @@ STATE_OFF_THE_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Split a hot join key even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # These give way to whatever the cluster or the caller has configured.
 UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -40,17 +42,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave ``master`` unset under ``spark-submit``; ``settings`` override everything."""
     builder = SparkSession.builder.appName("tillbook").config(map={**AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name in UNLESS_CONFIGURED.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, UNLESS_CONFIGURED[name])
+    use_unless_configured(spark, UNLESS_CONFIGURED)
     return spark
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, use these settings wherever the session has none of its own."""
+def use_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
+    return missing
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use these settings wherever the session has none of its own."""
+    missing = use_unless_configured(spark, settings)
     try:
         yield
     finally:

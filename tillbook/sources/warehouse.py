@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.combine import look_up
 from tillbook.operators.latest import latest_per_key
 from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
+from tillbook.session import SPLIT_HOT_KEYS, use_unless_configured
 from tillbook.sources import files, scratch
 from tillbook.sources.tables import Source, Tables
 
@@ -71,7 +72,8 @@ class Warehouse(Tables):
         }
         self.exports: dict[str, str] = {}
         self.commits = self.started_at = 0
-        latest = files.last_matching(spark, f"{self.folder}/_manifests/*.json")
+        self.manifests = f"{self.folder}/_manifests/*.json"
+        latest = files.last_matching(spark, self.manifests)
         if latest:
             manifest = json.loads(files.read_text(spark, latest))
             self.commits = _commit_number(latest)
@@ -95,6 +97,23 @@ class Warehouse(Tables):
         entry = self.tables[name]
         return fingerprint(*sorted(self._scan(entry).inputFiles()), *entry.patches)
 
+    def is_as_delivered(self, name: str) -> bool:
+        """Whether a table is just this folder's ``<name>.parquet``, which no job has changed."""
+        entry = self.tables[name]
+        return list(entry.folders) == [f"{self.folder}/{name}.parquet"] and not entry.patches
+
+    def base_version(self, *names: str) -> int:
+        """A fingerprint of some tables that lasts as long as they are changed by appends and upserts alone."""
+        bases = (dataclasses.replace(self.tables[name], folders=self.tables[name].folders[:1]) for name in names)
+        base_files = sorted(path for base in bases for path in self._scan(base).inputFiles())
+        return fingerprint(self._manifest_path(self.started_at), *base_files)
+
+    def written_since(self, name: str, commits: int) -> DataFrame:
+        """The rows appended, upserted or deleted after that many commits, and any older ones merged with them."""
+        entry = self.tables[name]
+        increments = [path for path in (*entry.folders[1:], *entry.patches) if _commit_number(path) > commits]
+        return self._scan(TableFiles(entry.ddl, increments)) if increments else self._scan(entry).limit(0)
+
     def remember(self, name: str, **properties: int) -> None:
         """Add to a table's properties."""
         entry = self.tables[name]
@@ -253,7 +272,8 @@ def _declared_columns(name: str, rows: DataFrame, *extra: Column) -> DataFrame:
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open what a query reads."""
+    """Open what a query reads. Its result runs later, so hot keys are provided for in the session itself."""
+    use_unless_configured(spark, SPLIT_HOT_KEYS)
     return source if isinstance(source, Tables) else Warehouse(spark, source)
 
 

@@ -2,35 +2,26 @@
 
 Every task sums its own rows first, so a hot order, month or day reaches the state as one row per task. The state
 has an entry per order or per month and customer, and is kept in RocksDB unless the session names another store.
+
+Each can also follow the output of the jobs, where it sees the orders that they place, complete, cancel and erase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import is_completed, payment_is, payment_outcome, payment_totals
 from tillbook.functions.money import money, money_per, money_sum, percent
-from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.runner import read_stream, run_stream
+from tillbook.sources.tables import Tables
+from tillbook.streaming.live_tables import LiveTable
 
 MONTHLY_REVENUE = "live_monthly_revenue"
 PAYMENT_STATE = "live_payment_state"
 DAILY_CASH = "live_daily_cash"
 
 
-def _maintain(
-    totals: DataFrame, table: str, key: Sequence[str], data_dir: str, output_dir: str | None, every: str | None
-) -> DataFrame:
-    def upsert(warehouse: Warehouse, changed: DataFrame) -> None:
-        warehouse.upsert(table, changed, key)
-
-    return run_stream(totals, upsert, table, data_dir, output_dir, every).read(table)
-
-
 def stream_monthly_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -40,22 +31,9 @@ def stream_monthly_revenue(
     every: str | None = None,
 ) -> DataFrame:
     """Keep orders, exact distinct customers and revenue per month current as orders arrive; returns that table."""
-    orders = read_stream(spark, data_dir, "order_headers", files_per_batch).where(is_completed())
-    orders = orders.withColumn("order_month", month_of("order_date"))
-    # A stream can't count distinct values, but it can let each one through once and count those.
-    first_visits = orders.select("order_month", "customer_id").dropDuplicates()
-    months = (
-        orders.select("order_month", "total_amount")
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("order_month")
-        .agg(
-            F.count("total_amount").alias("orders"),
-            F.count("customer_id").alias("customers"),
-            money_sum("total_amount").alias("revenue"),
-        )
-        .withColumn("avg_order_value", money_per("revenue", "orders"))
-    )
-    return _maintain(months, MONTHLY_REVENUE, ["order_month"], data_dir, output_dir, every)
+    key = {"order_month": month_of("order_date")}
+    table = LiveTable(MONTHLY_REVENUE, ["order_headers"], key, _monthly_revenue, witness="orders")
+    return table.maintain(spark, data_dir, output_dir, files_per_batch, every)
 
 
 def stream_payment_state(
@@ -71,16 +49,9 @@ def stream_payment_state(
     Either can arrive first. The two are aggregated together instead of joined, which keeps one small state entry
     per order rather than every row of both streams.
     """
-    orders = read_stream(spark, data_dir, "order_headers", files_per_batch).select("order_id", "total_amount")
-    payments = read_stream(spark, data_dir, "payments", files_per_batch)
-    states = (
-        orders.unionByName(payments.select("order_id", "amount", "payment_status"), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.max("total_amount").alias("total_amount"), *payment_totals())
-        .where(F.isnotnull("total_amount"))
-        .select("order_id", "total_amount", *payment_outcome())
-    )
-    return _maintain(states, PAYMENT_STATE, ["order_id"], data_dir, output_dir, every)
+    key = {"order_id": F.col("order_id")}
+    table = LiveTable(PAYMENT_STATE, ["order_headers", "payments"], key, _payment_states, witness="total_amount")
+    return table.maintain(spark, data_dir, output_dir, files_per_batch, every)
 
 
 def stream_daily_cash(
@@ -92,9 +63,42 @@ def stream_daily_cash(
     every: str | None = None,
 ) -> DataFrame:
     """Keep settled cash and payment failures per day and method current as payments arrive; returns that table."""
-    days = (
-        read_stream(spark, data_dir, "payments", files_per_batch)
-        .groupBy("payment_date", "method")
+    key = {"payment_date": F.col("payment_date"), "method": F.col("method")}
+    table = LiveTable(DAILY_CASH, ["payments"], key, _daily_cash, witness="attempts")
+    return table.maintain(spark, data_dir, output_dir, files_per_batch, every)
+
+
+def _monthly_revenue(tables: Tables) -> DataFrame:
+    orders = tables.order_headers.where(is_completed()).withColumn("order_month", month_of("order_date"))
+    # A stream can't count distinct values, but it can let each one through once and count those.
+    first_visits = orders.select("order_month", "customer_id").dropDuplicates()
+    return (
+        orders.select("order_month", "total_amount")
+        .unionByName(first_visits, allowMissingColumns=True)
+        .groupBy("order_month")
+        .agg(
+            F.count("total_amount").alias("orders"),
+            F.count("customer_id").alias("customers"),
+            money_sum("total_amount").alias("revenue"),
+        )
+        .withColumn("avg_order_value", money_per("revenue", "orders"))
+    )
+
+
+def _payment_states(tables: Tables) -> DataFrame:
+    return (
+        tables.order_headers.select("order_id", "total_amount")
+        .unionByName(tables.payments.select("order_id", "amount", "payment_status"), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("total_amount").alias("total_amount"), *payment_totals())
+        .where(F.isnotnull("total_amount"))
+        .select("order_id", "total_amount", *payment_outcome())
+    )
+
+
+def _daily_cash(tables: Tables) -> DataFrame:
+    return (
+        tables.payments.groupBy("payment_date", "method")
         .agg(F.count("*").alias("attempts"), F.count_if(payment_is("FAILED")).alias("failed"), *payment_totals())
         .select(
             "payment_date",
@@ -107,4 +111,3 @@ def stream_daily_cash(
             money(F.col("paid_amount") - F.col("refunded_amount")).alias("net_cash"),
         )
     )
-    return _maintain(days, DAILY_CASH, ["payment_date", "method"], data_dir, output_dir, every)

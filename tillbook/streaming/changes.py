@@ -6,6 +6,8 @@ per-key stream state could neither see nor change together.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,7 @@ def stream_status_audit(
     user: str = statuses.JOB_USER,
 ) -> DataFrame:
     """Keep the orders' statuses and their audit history current; returns where each updated order stands."""
-
-    def merge(warehouse: Warehouse, updates: DataFrame) -> None:
-        progress = statuses.log_status_updates(warehouse, updates, user)
-        statuses.set_statuses(warehouse, progress.withColumnRenamed("status", "new_status"))
-
+    merge = partial(statuses.merge_statuses, user=user)
     feed = read_stream(spark, data_dir, "status_updates", files_per_batch)
     warehouse = _merge_feed(feed, merge, statuses.PROGRESS, data_dir, output_dir, every)
     return warehouse.read(statuses.PROGRESS).drop("opening_status", "earlier_changes", "opened_at")

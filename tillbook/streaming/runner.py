@@ -13,11 +13,13 @@ from tillbook.sources.warehouse import Warehouse, changing
 
 BatchHandler = Callable[[Warehouse, DataFrame], None]
 
+# By default Spark silently skips a file that is dated more than a week before the newest one.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``<data_dir>/<name>.parquet``, which is a folder that files arrive in or a single file."""
-    # By default Spark silently skips a file that is dated more than a week before the newest one.
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**_FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
@@ -25,13 +27,25 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if files.is_file(spark, path) else path)
 
 
+def read_commits(source: Warehouse) -> DataFrame:
+    """Stream the manifests of a job's output, one row for each commit."""
+    return source.spark.readStream.options(**_FILES_OF_ANY_AGE).text(source.manifests, wholetext=True)
+
+
 def run_stream(
-    rows: DataFrame, apply: BatchHandler, table: str, data_dir: str, output_dir: str | None, every: str | None
+    rows: DataFrame,
+    apply: BatchHandler,
+    table: str,
+    data_dir: str,
+    output_dir: str | None,
+    every: str | None,
+    stream: str | None = None,
 ) -> Warehouse:
     """Call ``apply`` and commit for each micro-batch, then return the warehouse.
 
-    ``table`` is the main table that ``apply`` maintains, and names the stream's checkpoint. Spark delivers a batch
-    again if the job stops between the commit and its own bookkeeping, so ``apply`` has to be idempotent.
+    ``table`` is the main table that ``apply`` maintains, and names the checkpoint unless ``stream`` does. Spark
+    delivers a batch again if the job stops between the commit and its own bookkeeping, so ``apply`` has to be
+    idempotent.
     """
     spark = rows.sparkSession
     folder = str(output_dir or scratch.new_folder(spark, "output"))
@@ -41,7 +55,7 @@ def run_stream(
             apply(warehouse, batch)
 
     # When the folder starts afresh its tables forget what they were fed, so the stream has to start over too.
-    progress = f"{folder}/_streams/{table}-{Warehouse(spark, folder).started_at}"
+    progress = f"{folder}/_streams/{stream or table}-{Warehouse(spark, folder).started_at}"
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(commit_batch)
