@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import preferring
+from tillbook.session import SPLIT_HOT_KEYS, preferring
 from tillbook.sources.scratch import stage
 
 # Runs of ASCII digits, lower-case letters and anything beyond ASCII.
@@ -22,7 +22,7 @@ SIEVE_ROWS = 2**19
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
 }
 
 
@@ -35,14 +35,17 @@ def store(rows: DataFrame) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, and of those that share one the row with the greatest content.
 
-    Only the ids are shuffled unless one of them really is repeated.
+    Only the ids are shuffled, and the rows that a bitmap cannot tell from those with a repeated id.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    repeated = named.select(key).groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return named
-    precedence = F.struct(F.col(content), F.to_json(F.struct("*")))
-    packed = named.select(key, F.struct("*").alias("row"), precedence.alias("precedence"))
-    return packed.groupBy(key).agg(F.max_by("row", "precedence").alias("row")).select("row.*")
+    repeated = store(repeated)
+    precedence = F.struct(F.col(content), F.to_json(F.struct("*"))).alias("precedence")
+    packed = _sift(named, repeated, "left_semi", key).select(key, F.struct("*").alias("row"), precedence)
+    settled = store(packed.groupBy(key).agg(F.max_by("row", "precedence").alias("row")).select("row.*"))
+    return _sift(named, repeated, "left_anti", key).union(settled)
 
 
 def id_and_text() -> list[Column]:
@@ -97,11 +100,11 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _sift(documents, unwanted, "left_anti").union(cleared)
 
 
-def _sift(documents: DataFrame, marked: DataFrame, how: str) -> DataFrame:
+def _sift(documents: DataFrame, marked: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Test the documents against a bitmap of fixed size in which each marked id has set one bit."""
 
     def address(rows: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(rows["doc_id"].cast("long"))
+        hashed = F.xxhash64(rows[key].cast("long"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
         return F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_ROWS)), bit
 
