@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.corpora import by_id, documents, edited, odd_rows, prose, sample_rows, settled, spaced_words
 from tillbook.llm import shingles
 from tillbook.llm.count_tree import CountTree, count_vectors
-from tillbook.llm.jaccard_join import find_near_duplicates
+from tillbook.llm.jaccard_join import find_near_duplicates, find_similar_pairs
 
 CHAIN, BOUNDARY, BOILERPLATE = prose(1, 400).split(), [f"w{n}" for n in range(44)], prose(2, 90)
 ROWS = [
@@ -28,12 +29,16 @@ ROWS = [
 ]
 
 
-def pair_by_pair(texts: dict[int, str], width: int, threshold: Fraction) -> dict[int, tuple[int, int, int]]:
+def plain_sets(texts: dict[int, str], width: int) -> dict[int, set[str]]:
     sets = {}
     for doc_id, text in texts.items():
         words = spaced_words(text)
         sets[doc_id] = {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
-    groups = {doc_id: {doc_id} for doc_id in texts}
+    return sets
+
+
+def pair_by_pair(texts: dict[int, str], width: int, threshold: Fraction) -> dict[int, tuple[int, int, int]]:
+    sets, groups = plain_sets(texts, width), {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(texts, 2):
         shared = len(sets[a] & sets[b])
         if shared and shared >= threshold * (len(sets[a]) + len(sets[b]) - shared):
@@ -62,6 +67,27 @@ def test_other_parameters_on_the_sample_documents(spark, sample_dir):
     assert joined(spark, rows, shingle_words=2, threshold=0.4) == pair_by_pair(settled(rows), 2, Fraction(2, 5))
 
 
+@pytest.mark.parametrize("tile_load", [300_000, 2500])
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, tile_load):
+    sets = plain_sets(settled(ROWS), 5)
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    overlaps = {(a, b): (both, len(sets[a]) + len(sets[b]) - both) for (a, b), both in shared.items() if both}
+    links = {pair: (both, either) for pair, (both, either) in overlaps.items() if 4 * both >= 3 * either}
+    first = {b: min(a for a in sets if sets[a] == sets[b]) if sets[b] else b for b in sets}
+
+    found = find_similar_pairs(documents(spark, ROWS), tile_load=tile_load)
+    assert {doc_id: row["representative"] for doc_id, row in by_id(found.members).items()} == first
+    expected = [(a, b, *sizes, sizes[0] / sizes[1]) for (a, b), sizes in links.items() if (first[a], first[b]) == (a, b)]
+    assert sorted(map(tuple, found.pairs.collect())) == expected
+    counts = Counter(doc_id for pair in links for doc_id in pair)
+    assert dict(found.link_counts().collect()) == {doc_id: counts[doc_id] for doc_id in sets}
+
+
+def test_no_documents_have_no_pairs(spark):
+    found = find_similar_pairs(documents(spark, []))
+    assert found.pairs.isEmpty() and found.link_counts().isEmpty()
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         find_near_duplicates(documents(spark, ROWS), threshold=0)

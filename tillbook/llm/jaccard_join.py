@@ -1,18 +1,20 @@
-"""Groups of near duplicates, by an exact Jaccard self-join over count-vector R-trees.
+"""Groups and pairs of near duplicates, by an exact Jaccard self-join over count-vector R-trees.
 
 One tree cannot hold a corpus, so the sets are dealt into cells in such a way that every similar pair shares one: the
 documents with a prefix token all join the cell of the first document that indexes it. A cell is joined in tiles of
 bounded size. In a tile, an R-tree bounds the overlaps and the surviving pairs are verified on their sets.
 
-A pair that is already connected is never compared. A group of a million near copies thus costs about a million
-comparisons, and still no link that would change a group is lost.
+Where only groups are wanted, a pair that is already connected is never compared. A group of a million near copies
+thus costs about a million comparisons, and still no link that would change a group is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,20 +45,14 @@ def find_near_duplicates(
     A null text, or one without words, has no shingles and no links. Rows that share an id are one document, and rows
     without an id are left out.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    ship_package(documents.sparkSession)
-    texts, least = texts_of(documents), Fraction(threshold).limit_denominator(10**6)
-    outlines = outline_sets(texts, shingle_words, least)
+    texts, least = texts_of(documents), _exactly(threshold)
+    outlines, originals, members, sets = _deal_into_cells(texts, shingle_words, least, tile_load)
 
-    # Of the documents with one and the same set, only the first takes part in the join.
-    originals = store(outlines.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
-    members = _cell_members(outlines.join(originals, F.col("doc_id") == F.col("node"), "left_semi"), tile_load)
-    sets = _sets_of(members, texts, shingle_words)
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return _join_tiles(tiles, sets, partial(_spanning_links, threshold=least), ["a", "b"], tile_load)
 
-    groups = store(connected_components(_join_tiles(_scouting_tiles(members), sets, least, tile_load)))
-    remaining = _remaining_tiles(members.where("slices > 1"), groups, tile_load)
-    groups = _merged(groups, _join_tiles(remaining, sets, least, tile_load))
+    groups = store(connected_components(links_in(_scouting_tiles(members))))
+    groups = _merged(groups, links_in(_remaining_tiles(members.where("slices > 1"), groups, tile_load)))
 
     components = store(originals.join(groups, "node", "left"))
     labelled = store(
@@ -74,6 +70,63 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     return without(documents, find_near_duplicates(documents).where("doc_id != component_id"))
 
 
+class SimilarPairs(NamedTuple):
+    """The result of a join, in which documents with the same set are stood for by the first of them.
+
+    ``members`` has each ``doc_id`` with its ``n_shingles`` and its ``representative``. ``pairs`` has each two similar
+    representatives ``a`` < ``b`` once, with the sizes of their ``intersection`` and ``union`` and their ``similarity``.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with the number ``n_links`` of other documents that it is similar to, copies included."""
+        classes = store(self.members.groupBy("representative").agg(F.count("*").alias("size")))
+        both_ways = self.pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("own", "representative"))
+        partners = both_ways.join(classes, "representative").select(F.col("own").alias("representative"), "size")
+        counts = store(partners.union(classes).groupBy("representative").agg((F.sum("size") - 1).alias("n_links")))
+        return self.members.join(counts, "representative").select("doc_id", "n_links")
+
+
+def find_similar_pairs(
+    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, tile_load: int = 300_000
+) -> SimilarPairs:
+    """Every link behind the groups of ``find_near_duplicates``, whose parameters and rules for odd rows hold here too.
+
+    This is for reviewing why documents were grouped. Copies are never expanded into pairs and every task is bounded,
+    but a group of different texts that are all alike has links in proportion to the square of its size.
+    """
+    texts, least = texts_of(documents), _exactly(threshold)
+    outlines, originals, members, sets = _deal_into_cells(texts, shingle_words, least, tile_load)
+    columns = ["a", "b", "intersection", "union"]
+    found = _join_tiles(_complete_tiles(members), sets, partial(_all_links, threshold=least), columns, tile_load)
+    pairs = store(found.distinct().withColumn("similarity", F.col("intersection") / F.col("union")))
+    membership = store(
+        outlines.join(originals, "digest", "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("node", "doc_id").alias("representative")
+        )
+    )
+    discard(outlines, originals, members, sets, found)
+    return SimilarPairs(pairs, membership)
+
+
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _deal_into_cells(texts: DataFrame, width: int, threshold: Fraction, tile_load: int) -> tuple[DataFrame, ...]:
+    """The stored outlines of all sets, the first ``node`` with each ``digest``, the cells' members and their sets."""
+    ship_package(texts.sparkSession)
+    outlines = outline_sets(texts, width, threshold)
+    # Of the documents with one and the same set, only the first takes part in the join.
+    originals = store(outlines.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
+    members = _cell_members(outlines.join(originals, F.col("doc_id") == F.col("node"), "left_semi"), tile_load)
+    return outlines, originals, members, _sets_of(members, texts, width)
+
+
 def _cell_members(outlines: DataFrame, tile_load: int) -> DataFrame:
     """Each ``cell``'s documents, with their ``load``, whether they are ``indexed``, and the cell's ``slices``."""
     postings = outlines.select("*", F.posexplode("prefix").alias("place", "token")).select(
@@ -145,26 +198,42 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, tile_load: int) -> D
     return unfinished.select("doc_id", "node", "load", "indexed", F.inline(tiles))
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction, tile_load: int) -> DataFrame:
-    """Links between ``node`` values that connect all that the tiles' similar pairs connect."""
+def _complete_tiles(members: DataFrame) -> DataFrame:
+    """One tile for each two slices of a cell. Two members are on different sides in exactly one tile of their cell."""
+    own, other = _slice("slices", 0), F.col("other")
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+        F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        "doc_id",
+        "load",
+        F.col("doc_id").alias("node"),
+        "indexed",
+        F.when(own == other, F.col("doc_id")).otherwise(own).alias("side"),
+    )
+
+
+def _join_tiles(
+    tiles: DataFrame, sets: DataFrame, join_tile: Callable[..., Iterator[tuple]], columns: list[str], tile_load: int
+) -> DataFrame:
+    """The rows of integer ``columns`` that ``join_tile`` finds in each tile.
+
+    It is given a tile's sets in order of size, and then the columns of ``tiles`` besides tile, load and doc_id.
+    """
+    order = ["tile", "load", "doc_id"]
+    traits = [name for name in tiles.columns if name not in order]
 
     def join(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("tile", "load", "doc_id", "open")])
+        rows = rows.sort_by([(name, "ascending") for name in order + traits])
         shingles = [np.frombuffer(each.as_buffer(), np.uint64) for each in rows["shingles"]]
-        columns = [shingles, *(rows[name].to_numpy() for name in ("node", "indexed", "open"))]
+        arguments = [shingles, *(rows[name].to_numpy() for name in traits)]
         bounds = np.append(np.flatnonzero(run_heads(rows["tile"].to_numpy())), len(rows))
-        links = [
-            link
-            for start, end in pairwise(bounds)
-            for link in _spanning_links(*(column[start:end] for column in columns), threshold)
-        ]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+        found = [row for start, end in pairwise(bounds) for row in join_tile(*(each[start:end] for each in arguments))]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, len(columns)).T), names=columns)
 
     tiles = store(tiles)
     # Most tiles are tiny, so they are handed to Python in bundles.
     bundles = (tiles.agg(F.sum("load")).first()[0] or 0) // tile_load + 1
     bundled = tiles.join(sets, "doc_id").withColumn("bundle", F.pmod("tile", F.lit(bundles)))
-    links = store(bundled.groupBy("bundle").applyInArrow(join, "a long, b long"))
+    links = store(bundled.groupBy("bundle").applyInArrow(join, ", ".join(f"{name} long" for name in columns)))
     discard(tiles)
     return links
 
@@ -183,16 +252,34 @@ def _spanning_links(
         candidates = tree.search(points[row], threshold, eligible)
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
-            if _similar(sets[row], sets[other], threshold):
+            if _overlap_if_similar(sets[row], sets[other], threshold):
                 smaller, larger = sorted((groups[row], groups[other]))
                 groups[groups == larger] = smaller
                 candidates = candidates[groups[candidates] != smaller]
     yield from {(node, group) for node, group in zip(nodes.tolist(), groups.tolist()) if node != group}
 
 
-def _similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:
+def _all_links(
+    sets: Sequence[np.ndarray], nodes: np.ndarray, indexed: np.ndarray, sides: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, int, int, int]]:
+    """Join one tile, whose sets are in order of size: the similar nodes of different sides, with their overlap."""
+    if not indexed.any():
+        return
+    points = count_vectors(sets)
+    tree = CountTree(points, np.flatnonzero(indexed))
+    for row in range(1, len(sets)):
+        eligible = sides != sides[row]
+        eligible[row:] = False
+        for other in tree.search(points[row], threshold, eligible):
+            if overlap := _overlap_if_similar(sets[row], sets[other], threshold):
+                yield *sorted((nodes[row], nodes[other])), *overlap
+
+
+def _overlap_if_similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> tuple[int, int] | None:
+    """The sizes of two sets' intersection and union, if their ratio reaches the threshold."""
     union = np.count_nonzero(run_heads(np.sort(np.concatenate([left, right]), kind="stable")))
-    return (len(left) + len(right) - union) * threshold.denominator >= union * threshold.numerator
+    intersection = len(left) + len(right) - union
+    return (intersection, union) if intersection * threshold.denominator >= union * threshold.numerator else None
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
