@@ -77,8 +77,8 @@ def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, tile_load):
 
     found = find_similar_pairs(documents(spark, ROWS), tile_load=tile_load)
     assert {doc_id: row["representative"] for doc_id, row in by_id(found.members).items()} == first
-    expected = [(a, b, *sizes, sizes[0] / sizes[1]) for (a, b), sizes in links.items() if (first[a], first[b]) == (a, b)]
-    assert sorted(map(tuple, found.pairs.collect())) == expected
+    expected = [(a, b, both, either, both / either) for (a, b), (both, either) in links.items()]
+    assert sorted(map(tuple, found.pairs.collect())) == [row for row in expected if {*row[:2]} <= {*first.values()}]
     counts = Counter(doc_id for pair in links for doc_id in pair)
     assert dict(found.link_counts().collect()) == {doc_id: counts[doc_id] for doc_id in sets}
 
