@@ -105,8 +105,8 @@ class Warehouse(Tables):
     def base_version(self, *names: str) -> int:
         """A fingerprint of some tables that lasts as long as they are changed by appends and upserts alone."""
         bases = (dataclasses.replace(self.tables[name], folders=self.tables[name].folders[:1]) for name in names)
-        base_files = sorted(path for base in bases for path in self._scan(base).inputFiles())
-        return fingerprint(self._manifest_path(self.started_at), *base_files)
+        paths = sorted(path for base in bases for path in (*base.folders, *self._scan(base).inputFiles()))
+        return fingerprint(self._manifest_path(self.started_at), *paths)
 
     def written_since(self, name: str, commits: int) -> DataFrame:
         """The rows appended, upserted or deleted after that many commits, and any older ones merged with them."""
