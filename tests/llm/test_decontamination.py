@@ -61,6 +61,16 @@ def test_hits_equal_a_search_of_every_position(spark, monkeypatch, configure, br
     assert found[6]["passages"] == [{"start": 1, "length": 2}, {"start": 3, "length": 1}]
 
 
+def test_instructions_that_many_items_share_are_put_down_to_all_of_them(spark):
+    instructions, sharing = prose(6, 40), list(range(0, 900, 3))
+    items = [(n, f"{instructions * (n in sharing)} item{n} {prose(1000 + n, 13)}") for n in range(900)]
+    rows = [(1, f"{instructions} gap " * 2000), (2, f"{instructions} gap {prose(1001, 13)}"), (3, prose(1003, 13))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = by_id(decontamination.find_contamination(documents(spark, rows), benchmark))
+    summary = {key: (row["n_hit"], row["item_ids"]) for key, row in found.items()}
+    assert summary == {1: (80_000, sharing), 2: (53, sorted([*sharing, 1])), 3: (13, [3])}
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert set(by_id(decontamination.drop_contaminated(documents(spark, ROWS[:3]), benchmark))) == {1, 2, 3}

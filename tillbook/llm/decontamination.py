@@ -3,6 +3,9 @@
 Each window of a benchmark item is a set of word shingles, ordered by their rarity in the corpus. A document has to
 contain all of them, so the prefix that it must share is the single rarest one. Only that token is joined. Its place
 in the window says where the window would start, and the words there are then compared exactly.
+
+Benchmarks often open every item with the same instructions. So that such a passage is not multiplied by its items at
+every occurrence, windows are matched without their items, and a document meets each distinct set of items once.
 """
 
 from __future__ import annotations
@@ -37,24 +40,26 @@ def find_contamination(
     without one are left out.
     """
     texts = texts_of(documents)
-    windows = store(_windows(benchmark, window_words))
+    item_windows = store(_item_windows(benchmark, window_words))
+    windows = store(_distinct_windows(item_windows))
     shingles = store(_window_shingles(windows, shingle_words))
     sightings = store(_sightings(texts, shingles))
     prefixes = store(_prefix_tokens(shingles, sightings))
     candidates = store(_candidates(sightings, prefixes))
     matches = store(_verify(with_text(candidates, texts), windows))
+    item_sets = store(item_windows.join(windows, "window").select("item_set", "item_id").distinct())
 
-    covered = F.flatten(F.transform("passages", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
     n_hit = F.col("n_hit")
     findings = store(
         sightings.where("opens_document")
         .join(matches, "doc_id", "left")
+        .join(_quoted_items(matches, item_sets), "doc_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "item_ids")})
-        .withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
+        .withColumn("n_hit", _covered_words(F.col("passages")).cast("long"))
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
         .select("doc_id", "n_words", "n_hit", "passages", "item_ids", "contaminated")
     )
-    discard(windows, shingles, sightings, prefixes, candidates, matches)
+    discard(item_windows, windows, shingles, sightings, prefixes, candidates, matches, item_sets)
     return findings
 
 
@@ -63,7 +68,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return without(documents, find_contamination(documents, benchmark).where("contaminated"))
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of ``item_id`` and ``window``, its words joined by spaces."""
     items = with_words(benchmark.select("item_id", "text")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
@@ -71,14 +76,20 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.select("item_id", F.explode(windows).alias("window")).distinct()
 
 
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """Each ``window`` once, with a 128-bit fingerprint ``item_set`` of the items that have it."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    return item_windows.groupBy("window").agg(F.struct(*halves).alias("item_set"))
+
+
 def _shingle_hashes(width: Column) -> Column:
     """The hash of the shingle at each place of ``words``. The last few are cut short."""
     return F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, width)))
 
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct window's ``length`` and its shingles, as ``token``, ``width`` and ``offset``."""
-    split = windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    """Each window's ``length`` and its shingles, as ``token``, ``width`` and ``offset``."""
+    split = windows.withColumn("words", F.split("window", " "))
     sized = split.withColumns({"length": F.size("words"), "width": F.least(F.size("words"), F.lit(shingle_words))})
     tokens = F.posexplode(_shingle_hashes(F.col("width"))).alias("offset", "token")
     return sized.select("window", "length", "width", tokens).where("offset + width <= length")
@@ -133,7 +144,7 @@ def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each document, the ``passages`` whose words equal a window, and those windows' ``item_ids``."""
+    """For each document, the ``passages`` whose words equal a window, in order, and those windows' ``item_sets``."""
 
     def spelled_out(passage: Column) -> Column:
         words = F.slice("words", passage["start"] + 1, passage["length"])
@@ -144,12 +155,26 @@ def _verify(candidates: DataFrame, windows: DataFrame) -> DataFrame:
         .select("doc_id", F.inline(F.transform("passages", spelled_out)))
         .join(windows, "window")
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("passage")).alias("passages"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"), F.collect_set("item_set").alias("item_sets"))
     )
 
 
+def _quoted_items(matches: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """For each document with a match, the sorted distinct ``item_ids`` in its sets of items."""
+    quoted = matches.select("doc_id", F.explode("item_sets").alias("item_set")).join(item_sets, "item_set")
+    return quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _covered_words(passages: Column) -> Column:
+    """The number of words inside any of the passages, which are in order of their starts."""
+
+    def extend(covered: Column, passage: Column) -> Column:
+        start = F.greatest(covered["end"], passage["start"])
+        end = F.greatest(covered["end"], passage["start"] + passage["length"])
+        return F.struct(end.alias("end"), (covered["words"] + end - start).alias("words"))
+
+    return F.aggregate(passages, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), extend)["words"]
+
+
 def _broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
