@@ -43,6 +43,13 @@ def test_without_labels_nothing_is_rejected(spark):
     assert judge_toxicity(documents(spark, odd_rows()), labels_of(spark, [])).where("rejected").isEmpty()
 
 
+def test_a_corpus_without_languages_has_one_threshold(spark):
+    corpus = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(240)]).select("doc_id", "text")
+    judged = by_id(judge_toxicity(corpus, labels_of(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)])))
+    assert len({(row["lang"], row["threshold"]) for row in judged.values()}) == 1
+    assert {doc_id for doc_id, row in judged.items() if row["rejected"]} == set(range(0, 240, 4))
+
+
 def test_the_training_sample_keeps_its_bound(spark):
     rows = [(doc_id, f"word{doc_id:03}") for doc_id in range(300)]
     labels = labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(300)])

@@ -65,6 +65,7 @@ def score_toxicity(documents: DataFrame, classifier: ConvolutionalClassifier) ->
     """Each document's ``doc_id``, ``lang`` and a ``score`` from 0 to 1 that depends on its whole text alone.
 
     A null text scores as an empty one. Rows that share an id are one document, and rows without an id are left out.
+    In a corpus without the column ``lang``, every language is null.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
@@ -74,7 +75,8 @@ def score_toxicity(documents: DataFrame, classifier: ConvolutionalClassifier) ->
             scores = shared.value.predict(*_word_buckets(portion["text"]))
             yield portion.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
 
-    rows = one_per_id(documents.select(*id_and_text(), F.col("lang").cast("string")))
+    language = F.col("lang") if "lang" in map(str.lower, documents.columns) else F.lit(None)
+    rows = one_per_id(documents.select(*id_and_text(), language.cast("string").alias("lang")))
     return rows.mapInArrow(score, "doc_id long, lang string, score double")
 
 
