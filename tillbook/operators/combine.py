@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.key_ranges import in_key_ranges
 from tillbook.sources.scratch import stage
 
 Result = TypeVar("Result")
@@ -31,12 +32,13 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
 
 
 def look_up(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """Stage the rows of a large ``table`` whose ``key`` occurs in ``wanted``.
+    """Stage the rows of a large ``table`` whose ``key``, which starts with an integer, occurs in ``wanted``.
 
     An outer or anti join of a few rows to a large table shuffles all of that table. Joining them to this extract
-    instead costs one scan of it, as long as the keys are few enough for Spark to broadcast.
+    instead costs one scan of the ranges around the keys, as long as those are few enough for Spark to broadcast.
     """
-    return stage(table.join(wanted.select(*key).distinct(), list(key), "left_semi"))
+    nearby = table.where(in_key_ranges(wanted, key[0]))
+    return stage(nearby.join(wanted.select(*key).distinct(), list(key), "left_semi"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.combine import union_all
+from tillbook.operators.key_ranges import in_key_ranges
 from tillbook.sources import files
 from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Tables
@@ -69,9 +70,10 @@ class LiveTable:
         """The present totals of the groups that were written to. A group that has vanished has nulls."""
         key, written = list(self.key), (source.written_since(name, commits_seen) for name in self.inputs)
         groups = stage(union_all(rows.withColumns(dict(self.key)).select(key) for rows in written).distinct())
+        nearby = in_key_ranges(groups, key[0]) if groups.dtypes[0][1] == "bigint" else F.lit(True)
 
         def rows_of_groups(name: str) -> DataFrame:
             rows = source.read(name)
-            return rows.withColumns(dict(self.key)).join(groups, key, "left_semi").select(rows.columns)
+            return rows.withColumns(dict(self.key)).where(nearby).join(groups, key, "left_semi").select(rows.columns)
 
         return groups.join(self.aggregate(Tables(rows_of_groups)), key, "left")
