@@ -25,7 +25,8 @@ def in_key_ranges(wanted: DataFrame, key: str) -> Column:
     """
     shift = f"CAST(greatest(log2(abs(CAST(`{key}` AS DOUBLE)) + 1) - {_POOL_BITS}, 0) AS INT)"
     pooled = wanted.where(F.isnotnull(key)).groupBy(F.expr(shift), F.expr(f"shiftright(`{key}`, {shift})"))
-    bounds = pooled.agg(F.min(key).alias("low"), F.max(key).alias("high")).select("low", "high").toArrow().sort_by("low")
+    pools = pooled.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    bounds = pools.select("low", "high").toArrow().sort_by("low")
     lows, highs = bounds["low"].to_pylist(), bounds["high"].to_pylist()
     if not lows:
         return F.lit(False)
