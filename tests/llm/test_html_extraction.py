@@ -70,6 +70,17 @@ def test_a_sites_template_is_removed(spark, layout):
     assert extracted(spark, rows, batch_pages=30) == {number: text for number, (_, text) in pages.items()}
 
 
+def test_a_constant_block_is_removed_from_short_and_long_articles(spark):
+    rows, expected = [], {}
+    for n, sections in enumerate([2, 3, 4] * 6 + [12, 40]):
+        title, pairs = prose(-n - 1, 5), [(prose(n * 100 + k, 4), prose(n * 100 + k + 50, 30)) for k in range(sections)]
+        body = "".join(f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in pairs)
+        page = f'<article><h1>{title}</h1>{body}<div class="legal">All rights reserved.</div></article>'
+        rows.append((n, f"http://site.example/{n}", page))
+        expected[n] = " ".join([title, *map(" ".join, pairs)])
+    assert extracted(spark, rows) == expected
+
+
 def test_copies_and_revisions_are_not_taken_for_a_template(spark):
     shared = [prose(n, 40) for n in range(5)]
     pages = {n: site_page("semantic", n, [*shared, f"Revision {n // 2}"], "One headline") for n in range(6)}
@@ -89,6 +100,12 @@ def test_matching_keeps_ancestry_and_order():
     assert match_trees(first, second)[0] == match_trees(second, first)[0] == 4
 
 
+def test_long_lists_of_siblings_are_matched_in_order():
+    sections = "<h2></h2><p></p>" * 2000
+    first, second = (Slot.of([parse_page(page).root]) for page in ("<pre></pre>" + sections, sections + "<pre></pre>"))
+    assert match_trees(first, second)[0] == 4001
+
+
 def test_the_sample_pages_give_their_article_elements(spark, data_root):
     found = by_id(queries.html_extraction(spark, str(data_root / "sf0.1")), "page_id")
     for page in pq.read_table(data_root / "sf0.1" / "pages.parquet").to_pylist():

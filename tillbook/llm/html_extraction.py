@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from itertools import chain, count, groupby
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import one_per_id, store
 from tillbook.llm.dom import Block, Node, Page, parse_page
+from tillbook.llm.tree_matching import Slot, absorb, match_trees
 from tillbook.sources.shipping import ship_package
 
 # Text is constant if it is in its slot on this share of the different pages that have the slot,
@@ -32,9 +32,6 @@ ARTICLE_SHARE = 0.7
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = frozenset("blockquote p pre".split())
 
-# Matching takes time in proportion to the product of two lists of siblings. Longer lists are matched by label alone.
-MAX_ORDERED_SIBLINGS = 24
-
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
 
 
@@ -59,78 +56,13 @@ def extract_main_text(pages: DataFrame, *, batch_pages: int = 64, batch_bytes: i
     return batched.groupBy("host", "batch").applyInArrow(_extract_batch, "page_id long, url string, text string")
 
 
-@dataclass(eq=False, slots=True)
-class Slot:
-    """A place in a tree of elements, with the ``nodes`` that fill it. A run of like siblings is one slot."""
-
-    label: str
-    nodes: list[Node]
-    children: list[Slot] = field(default_factory=list)
-
-    @classmethod
-    def of(cls, nodes: list[Node]) -> Slot:
-        """The slot for sibling elements with one label, and the slots below it."""
-        children = [child for node in nodes for child in node.children if not child.unseen]
-        runs = [list(run) for _, run in groupby(children, _label)]
-        if len(runs) > MAX_ORDERED_SIBLINGS:
-            runs = [list(run) for _, run in groupby(sorted(children, key=_label), _label)]
-        return cls(nodes[0].label, nodes, [cls.of(run) for run in runs])
-
-
-# The size of a matching, and for each matched child of the second tree its partner and their own matching.
-Matching = tuple[int, dict[Slot, tuple[Slot, "Matching"]]]
-
-
-def match_trees(first: Slot, second: Slot) -> Matching:
-    """The largest matching that pairs only equal labels and keeps both ancestry and the order of siblings."""
-    if first.label != second.label:
-        return 0, {}
-    below = [[match_trees(one, other) for other in second.children] for one in first.children]
-    best = [[0] * (len(second.children) + 1) for _ in range(len(first.children) + 1)]
-    for i, row in enumerate(below):
-        for j, (size, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-
-    pairs, i, j = {}, len(first.children), len(second.children)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs[second.children[j]] = first.children[i], below[i][j]
-    return best[-1][-1] + 1, pairs
-
-
-def _label(node: Node) -> str:
-    return node.label
-
-
-def _absorb(template: Slot, page: Slot, matching: Matching) -> None:
-    """Add a page's nodes to the slots they match, and its unmatched slots to the template where they belong."""
-    template.nodes += page.nodes
-    place, pairs = 0, matching[1]
-    for child in page.children:
-        if child in pairs:
-            partner, below = pairs[child]
-            _absorb(partner, child, below)
-            place = template.children.index(partner) + 1
-        else:
-            template.children.insert(place, child)
-            place += 1
-
-
 def _align(pages: Sequence[Page]) -> dict[Node, Slot]:
     """The slot of every visible element in the pages' common template."""
     template = Slot("", [])
     for page in pages:
         tree = Slot.of([page.root])
-        _absorb(template, tree, match_trees(template, tree))
-    slots = [template]
-    for slot in slots:
-        slots += slot.children
-    return {node: slot for slot in slots for node in slot.nodes}
+        absorb(template, tree, match_trees(template, tree))
+    return {node: slot for slot in template.walk() for node in slot.nodes}
 
 
 def _extract_batch(rows: pa.Table) -> pa.Table:
