@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import by_id, prose
 from tillbook.llm import queries
 from tillbook.llm.dom import parse_page
-from tillbook.llm.html_extraction import Slot, extract_main_text, match_trees
+from tillbook.llm.html_extraction import extract_main_text
+from tillbook.llm.tree_matching import Slot, match_trees
 
 # No tag or class name gives the furniture of the first two layouts away.
 LAYOUTS = {
@@ -70,6 +71,19 @@ def test_a_sites_template_is_removed(spark, layout):
     assert extracted(spark, rows, batch_pages=30) == {number: text for number, (_, text) in pages.items()}
 
 
+@pytest.mark.parametrize("batch_pages", [2, 64])
+def test_a_rare_layout_of_a_large_site_loses_its_template(spark, batch_pages):
+    layouts = ["blocks", "semantic", *["table"] * 23]
+    pages = {number: site_page(layouts[number % 25], number) for number in range(1, 500)}
+    rows = [(number, f"https://site.example/{number}", page) for number, (page, _) in pages.items()]
+    assert extracted(spark, rows, batch_pages=batch_pages) == {number: text for number, (_, text) in pages.items()}
+
+
+def test_a_page_of_nothing_but_template_is_empty(spark):
+    rows = [(n, "http://site.example", f"<p>{prose(n, 40) if n else ''}</p><div>Printed here</div>") for n in range(8)]
+    assert extracted(spark, rows) == {n: prose(n, 40) if n else "" for n in range(8)}
+
+
 def test_a_constant_block_is_removed_from_short_and_long_articles(spark):
     rows, expected = [], {}
     for n, sections in enumerate([2, 3, 4] * 6 + [12, 40]):

@@ -1,28 +1,33 @@
-"""The main text of web pages, by inducing a wrapper from pages of the same host.
+"""The main text of web pages, by inducing a wrapper from all pages of the same host.
 
-The pages' trees are aligned one by one with a growing template, by simple tree matching (Yang, 1991). Text that
-stands in the same slot on nearly all pages belongs to the template. The slots whose text varies are content, and the
+The pages' trees are aligned with their host's template by simple tree matching (Yang, 1991). Text that stands in a
+slot on nearly all pages that use the slot belongs to the template. The slots whose text varies are content, and the
 part of the page where their text is concentrated is the article.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from itertools import chain, count
+from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import one_per_id, store
-from tillbook.llm.dom import Block, Node, Page, parse_page
-from tillbook.llm.tree_matching import Slot, absorb, match_trees
+from tillbook.llm.dom import parse_page
+from tillbook.llm.site_templates import PLACED, place_shapes, write_shape
+from tillbook.llm.tree_matching import Slot
+from tillbook.session import preferring
+from tillbook.sources.scratch import discard
 from tillbook.sources.shipping import ship_package
 
-# Text is constant if it is in its slot on this share of the different pages that have the slot,
-# provided that those are a layout of the site and not a stray few.
+# Text is constant if it is in its slot on this share of the different pages that use the slot.
 CONSTANT_SHARE = 0.9
+
+# So many different pages are a layout and not a stray few, however large their site. On a site too small for that,
+# this share of its pages is enough, but never one page alone.
+LAYOUT_PAGES = 5
 LAYOUT_SHARE = 0.25
 
 # An element is taken for the article if it holds this share of the varying text around it.
@@ -34,109 +39,206 @@ PROSE = frozenset("blockquote p pre".split())
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
 
+_PARSED = {
+    "shape": pa.string(),
+    "headline": pa.string(),
+    "blocks": pa.list_(pa.struct({"place": pa.int32(), "text": pa.string(), "plain_chars": pa.int32()})),
+}
+
 
 def extract_main_text(pages: DataFrame, *, batch_pages: int = 64, batch_bytes: int = 8_000_000) -> DataFrame:
     """Each ``page_id`` with its ``url`` and the ``text`` of its article, without the site's furniture.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space.
 
-    A host's pages are dealt into batches of about ``batch_pages`` pages and at most about ``batch_bytes``, and each
-    batch induces its own wrapper from all its pages. A page that is alone, or has no host, is judged by its markup
-    and by where its text lies. Null html gives an empty text. Rows that share an id are one page, and rows without
-    an id are left out.
+    Each host has one template, and all counts are taken over the whole host. A task aligns the trees of about
+    ``batch_pages`` pages at a time, and parses about ``batch_bytes``. A page that is alone, or has no host, is judged
+    by its markup and by where its text lies. Null html gives an empty text. Rows that share an id are one page, and
+    rows without an id are left out.
     """
     ship_package(pages.sparkSession)
+    with preferring(pages.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}):
+        parsed = store(_parse(pages))
+        shapes = place_shapes(parsed, batch_pages, batch_bytes)
+        placed = parsed.join(shapes.select("site", "shape_id", "slots"), ["site", "shape_id"])
+        slotted = F.transform("outline", lambda block: block.withField("slot", F.col("slots")[block["place"]]))
+        blocks = store(placed.select("site", "shape_id", "page_id", "headline", F.inline(slotted)))
+
+        evidence = _evidence(blocks)
+        least = F.least(F.lit(LAYOUT_PAGES), F.greatest(F.lit(2), LAYOUT_SHARE * F.count("*")))
+        minima = store(evidence.groupBy("site").agg(least.alias("least")))
+        constants = _constants(evidence, minima)
+        varying = blocks.join(constants, ["site", "slot", "digest"], "left_anti")
+        weighed = _weigh(shapes, varying, evidence, minima)
+
+        outlines = varying.groupBy("site", "shape_id", "page_id").agg(
+            F.collect_list(F.struct("number", "place")).alias("varying"), F.max("n_blocks").alias("n_blocks")
+        )
+        judged = outlines.join(weighed, ["site", "shape_id"]).mapInArrow(_judge, "page_id long, kept array<int>")
+        emptied = blocks.where("number = 0").select("page_id").join(varying.select("page_id"), "page_id", "left_anti")
+        trimmed = store(judged.union(emptied.withColumn("kept", F.array().cast("array<int>"))))
+    discard(shapes, blocks, evidence, minima, constants, weighed)
+
+    texts = F.coalesce(F.transform("kept", lambda number: F.col("texts")[number]), "texts")
+    return parsed.join(trimmed, "page_id", "left").select("page_id", "url", F.array_join(texts, " ").alias("text"))
+
+
+def _parse(pages: DataFrame) -> DataFrame:
+    """Each page's shape, the ``texts`` of its blocks, and an ``outline`` of those that is enough for counting."""
     columns = [F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html")]
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    hosted = one_per_id(pages.select(*columns), "page_id", "html").withColumn("host", host)
-
-    load = F.greatest(F.octet_length("html"), F.lit(batch_bytes // batch_pages))
-    hosts = store(hosted.groupBy("host").agg(F.ceil(F.sum(load) / batch_bytes).alias("batches")))
-    batched = hosted.join(hosts, "host").withColumn("batch", F.pmod(F.xxhash64("page_id"), "batches"))
-    return batched.groupBy("host", "batch").applyInArrow(_extract_batch, "page_id long, url string, text string")
-
-
-def _align(pages: Sequence[Page]) -> dict[Node, Slot]:
-    """The slot of every visible element in the pages' common template."""
-    template = Slot("", [])
-    for page in pages:
-        tree = Slot.of([page.root])
-        absorb(template, tree, match_trees(template, tree))
-    return {node: slot for slot in template.walk() for node in slot.nodes}
-
-
-def _extract_batch(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("page_id")
-    pages = [parse_page(html) for html in rows["html"].to_pylist()]
-    sites = [pages] if rows["host"][0].as_py() else [[page] for page in pages]
-    texts = [text for site in sites for text in _main_texts(site)]
-    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _main_texts(pages: Sequence[Page]) -> list[str]:
-    slot_of = _align(pages)
-    constants = _constants(pages, slot_of)
-    varying = [[block for block in page.blocks if (slot_of[block.node], block.text) not in constants] for page in pages]
-
-    weights: Counter[Slot] = Counter()
-    for block in chain.from_iterable(varying):
-        for node in block.path:
-            weights[slot_of[node]] += block.plain_chars
-    return [" ".join(block.text for block in _article(blocks, slot_of, weights)) for blocks in varying]
-
-
-def _constants(pages: Sequence[Page], slot_of: dict[Node, Slot]) -> set[tuple[Slot, str]]:
-    """The texts that belong to the template, with their slots.
-
-    Copies and revisions of one article agree in far more than the template, so only one of them gives evidence. They
-    are recognised by having the same headline and mostly the same text.
+    parsed = one_per_id(pages.select(*columns), "page_id", "html").mapInArrow(
+        _parse_batches,
+        "page_id long, url string, shape string, headline string, "
+        "blocks array<struct<place int, text string, plain_chars int>>",
+    )
+    # No host has a slash in it, so a page without one is a site of its own.
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    outline = F.expr(
+        "transform(blocks, (block, number) -> struct(number AS number, size(blocks) AS n_blocks, block.place AS place,"
+        " xxhash64(block.text) AS digest, length(block.text) AS chars, block.plain_chars AS plain_chars))"
+    )
+    return parsed.select(
+        "page_id",
+        "url",
+        F.coalesce(host, F.concat(F.lit("/"), F.col("page_id").cast("string"))).alias("site"),
+        "shape",
+        F.xxhash64("shape").alias("shape_id"),
+        F.xxhash64("headline").alias("headline"),
+        F.col("blocks.text").alias("texts"),
+        outline.alias("outline"),
+    )
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in filter(len, batches):
+        parsed = rows.select(["page_id", "url"])
+        for (name, kind), values in zip(_PARSED.items(), zip(*map(_parse_one, rows["html"].to_pylist()))):
+            parsed = parsed.append_column(name, pa.array(values, kind))
+        yield parsed
+
+
+def _parse_one(html: str) -> tuple[str, str, list[tuple[int, str, int]]]:
+    page = parse_page(html)
+    tree = Slot.of([page.root])
+    place_of = {node: place for place, slot in enumerate(tree.walk()) for node in slot.nodes}
+    headline = "\n".join(block.text for block in page.blocks if block.node.tag == "h1")
+    return write_shape(tree), headline, [(place_of[block.node], block.text, block.plain_chars) for block in page.blocks]
+
+
+def _evidence(blocks: DataFrame) -> DataFrame:
+    """The different pages of each site, with their ``fillings``: the digests of their texts in their slots.
+
+    Copies and revisions of one article agree in far more than the template, so only the first gives evidence. The
+    others are recognised by having most of their text in common with earlier pages that have the same headline.
     """
-    witnesses: dict[tuple[str, ...], list[set[tuple[Slot, str]]]] = {}
-    for page in pages:
-        fillings = {(slot_of[block.node], block.text) for block in page.blocks}
-        namesakes = witnesses.setdefault(tuple(block.text for block in page.blocks if block.node.tag == "h1"), [])
-        if all(2 * _chars(fillings & other) <= _chars(fillings) for other in namesakes):
-            namesakes.append(fillings)
-
-    different = list(chain.from_iterable(witnesses.values()))
-    uses = Counter(slot for fillings in different for slot in {slot for slot, _ in fillings})
-    counts, least = Counter(chain.from_iterable(different)), max(2, LAYOUT_SHARE * len(different))
-    return {(slot, text) for (slot, text), times in counts.items() if times >= max(least, CONSTANT_SHARE * uses[slot])}
-
-
-def _chars(fillings: set[tuple[Slot, str]]) -> int:
-    return sum(len(text) for _, text in fillings)
-
-
-def _article(blocks: list[Block], slot_of: dict[Node, Slot], weights: Counter[Slot]) -> list[Block]:
-    """Narrow a page's varying blocks down, level by level, to the slot that holds the article.
-
-    That is a slot with an <article> or <main> element, or else one with most of the varying text of all pages,
+    key = ["site", "headline", "slot", "digest"]
+    spans = blocks.groupBy(*key).agg(F.min("page_id").alias("earliest"), F.max("page_id").alias("latest"))
+    shared = store(spans.where("earliest < latest"))
+    novelty = F.when(F.col("earliest") < F.col("page_id"), -F.col("chars")).otherwise(F.col("chars"))
+    fillings = F.collect_set(F.struct("slot", "digest", novelty.alias("novelty"))).alias("fillings")
+    pages = blocks.join(shared, key, "left").groupBy("site", "shape_id", "page_id").agg(fillings)
+    evidence = store(pages.where("aggregate(fillings.novelty, 0L, (total, chars) -> total + chars) >= 0"))
+    discard(shared)
+    return evidence
+
+
+def _constants(evidence: DataFrame, minima: DataFrame) -> DataFrame:
+    """The ``site``, ``slot`` and ``digest`` of the texts that belong to a template."""
+    used = evidence.select("site", F.explode(F.array_distinct("fillings.slot")).alias("slot"))
+    uses = used.groupBy("site", "slot").agg(F.count("*").alias("uses")).join(minima, "site")
+    counts = evidence.select("site", F.inline("fillings")).groupBy("site", "slot", "digest").count().where("count > 1")
+    constant = F.col("count") >= F.greatest("least", CONSTANT_SHARE * F.col("uses"))
+    return store(counts.join(uses, ["site", "slot"]).where(constant).select("site", "slot", "digest"))
+
+
+def _weigh(shapes: DataFrame, varying: DataFrame, evidence: DataFrame, minima: DataFrame) -> DataFrame:
+    """The ``places`` of each shape, with the ``weight`` of varying text that their slots hold on the whole site.
+
+    A slot's ``share`` is that of the text in its parent, on the pages that have the slot. If those are a stray few,
+    it is taken over all pages that have the parent.
+    """
+    shape, slot = ["site", "shape_id"], ["site", "slot"]
+    direct = varying.groupBy(*shape, "place").agg(F.sum("plain_chars").alias("chars"))
+    filled = direct.groupBy(*shape).agg(F.collect_list(F.struct("place", "chars")).alias("direct")).join(shapes, shape)
+    each = F.expr(
+        "transform(parents, (parent, place) -> struct(place AS place, parent AS parent, labels[place] AS label,"
+        " slots[place] AS slot, slots[parent] AS above, sums[place] AS inside, sums[parent] AS around))"
+    )
+    places = store(filled.mapInArrow(_add_up, f"{PLACED}, sums array<long>").select(*shape, F.inline(each)))
+
+    counted = places.join(evidence.groupBy(*shape).count(), shape, "left").groupBy(*slot)
+    sums = [F.sum("inside").alias("weight"), F.sum("around").alias("nearby"), F.sum("count").alias("pages")]
+    totals = store(counted.agg(*sums).join(minima, "site"))
+    parents = totals.select("site", F.col("slot").alias("above"), F.col("weight").alias("overall"))
+    whole = F.when(F.col("pages") >= F.col("least"), F.col("nearby")).otherwise(F.col("overall"))
+    share = F.zeroifnull(F.try_divide("weight", whole)).alias("share")
+    place = F.struct("place", "parent", F.substring_index("label", ".", 1).alias("tag"), "weight", share)
+    joined = places.join(totals, slot).join(parents, ["site", "above"])
+    weighed = store(joined.groupBy(*shape).agg(F.sort_array(F.collect_list(place)).alias("places")))
+    discard(places, totals)
+    return weighed
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``sums`` of the characters in and below each place of each shape."""
+    for rows in batches:
+        totals = []
+        for parents, direct in zip(rows["parents"].to_pylist(), rows["direct"].to_pylist()):
+            sums = [0] * len(parents)
+            for filled in direct:
+                sums[filled["place"]] = filled["chars"]
+            for place in range(len(parents) - 1, 0, -1):
+                sums[parents[place]] += sums[place]
+            totals.append(sums)
+        shapes = rows.select(["site", "shape_id", "labels", "parents", "slots"])
+        yield shapes.append_column("sums", pa.array(totals, pa.list_(pa.int64())))
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that have more blocks than their article, with the numbers of the blocks to be ``kept``."""
+    schema = pa.schema({"page_id": pa.int64(), "kept": pa.list_(pa.int32())})
+    for rows in batches:
+        trimmed, articles = [], {}
+        for page, places in zip(rows.drop_columns("places").to_pylist(), rows["places"]):
+            blocks = sorted((block["number"], block["place"]) for block in page["varying"])
+            filled = list(dict.fromkeys(place for _, place in blocks))
+            if (key := (page["site"], page["shape_id"], *filled)) not in articles:
+                articles[key] = _article(filled, places.as_py())
+            kept = [number for number, place in blocks if place in articles[key]]
+            if len(kept) < page["n_blocks"]:
+                trimmed.append({"page_id": page["page_id"], "kept": kept})
+        yield pa.RecordBatch.from_pylist(trimmed, schema)
+
+
+def _article(filled: list[int], places: list[dict]) -> set[int]:
+    """Narrow the places that a page fills with varying text down, level by level, to those of its article.
+
+    That is a slot with an <article> or <main> element, or else one with most of the varying text around it,
     unless choosing it would leave the headline or running text behind.
     """
+    tags, paths = [place["tag"] for place in places], [(0,)]
+    for place in places[1:]:
+        paths.append((*paths[place["parent"]], place["place"]))
+
+    def holds(path: tuple[int, ...], *wanted: str) -> bool:
+        return any(tags[place] in wanted for place in path)
+
+    left = [paths[place] for place in filled]
     for depth in count(1):
-        branches: dict[Slot, list[Block]] = {}
-        for block in blocks:
-            if len(block.path) > depth:
-                branches.setdefault(slot_of[block.path[depth]], []).append(block)
-        if not branches or blocks[0].path[depth - 1].tag == "article":
+        branches: dict[int, list[tuple[int, ...]]] = {}
+        for path in left:
+            if len(path) > depth:
+                branches.setdefault(path[depth], []).append(path)
+        if not branches or tags[left[0][depth - 1]] == "article":
             break
-        declared = [slot for slot, inside in branches.items() if any(_declared(block, depth) for block in inside)]
-        chosen = max(declared or branches, key=weights.__getitem__)
+        declared = [path[depth] for path in left if holds(path[depth:], "article", "main")]
+        chosen = max(declared or branches, key=lambda place: places[place]["share"])
         if not declared:
-            beside = [block for slot, inside in branches.items() if slot is not chosen for block in inside]
-            dominant = weights[chosen] >= ARTICLE_SHARE * weights[slot_of[blocks[0].path[depth - 1]]]
-            loses_prose = any(block.node.tag == "h1" or block.path[depth].tag in PROSE for block in beside)
-            if chosen.nodes[0].tag not in CONTAINERS or not dominant or loses_prose:
+            beside = [path for place, inside in branches.items() if place != chosen for path in inside]
+            loses_prose = any(tags[path[-1]] == "h1" or tags[path[depth]] in PROSE for path in beside)
+            if tags[chosen] not in CONTAINERS or places[chosen]["share"] < ARTICLE_SHARE or loses_prose:
                 break
-        blocks = branches[chosen]
-    return [block for block in blocks if not _in_menu(block, weights[slot_of[block.node]])]
-
-
-def _declared(block: Block, depth: int) -> bool:
-    return any(node.tag in ("article", "main") for node in block.path[depth:])
-
+        left = branches[chosen]
 
-def _in_menu(block: Block, slot_weight: int) -> bool:
-    """Outside an <article>, a slot that never holds anything but links is a menu."""
-    return slot_weight == 0 and not block.node.in_article and block.node.tag != "h1"
+    # Outside an <article>, a slot that never holds anything but links is a menu.
+    return {path[-1] for path in left if places[path[-1]]["weight"] or holds(path, "article") or tags[path[-1]] == "h1"}
