@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# As in browsers, elements nested deeper than this give their content to the one above.
+# As in browsers, elements nested deeper than this become siblings in the tree. Their marks still cover their content.
 MAX_DEPTH = 120
 
 # Kinds of HTML element: those within a line of text, those without content, those whose content is never shown,
@@ -67,8 +68,11 @@ def parse_page(html: str) -> Page:
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
     builder.end_block()
-    blocks = [block for block in builder.blocks if not any(node.furniture for node in block.path)]
-    return Page(builder.open[0], blocks)
+    furniture: set[Node] = set()
+    for node, parent in builder.parents.items():
+        if node.furniture or parent in furniture:
+            furniture.add(node)
+    return Page(builder.open[0], [block for block in builder.blocks if block.node not in furniture])
 
 
 class _TreeBuilder(HTMLParser):
@@ -76,6 +80,12 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.open = [Node("", "")]
         self.blocks: list[Block] = []
+        # The element around each element in the markup, in page order.
+        self.parents: dict[Node, Node] = {}
+        # The path in the tree to each open element, their number by tag, and those that may yet prove to be wrappers.
+        self._paths = [tuple(self.open)]
+        self._open_tags: Counter[str] = Counter()
+        self._doubtful: list[Node] = []
         self._pieces: list[str] = []
         self._plain_chars = 0
         self._in_link = False
@@ -104,10 +114,10 @@ class _TreeBuilder(HTMLParser):
         self.end_block()
         self._in_link = False
         self._skipping.clear()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                break
+        if self._open_tags[tag]:
+            while self.open[-1].tag != tag:
+                self._close()
+            self._close()
 
     def handle_data(self, data: str) -> None:
         if not self._skipping and not self.open[-1].unseen:
@@ -117,17 +127,15 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self.open[-1], tuple(self.open), text, min(self._plain_chars, len(text))))
+                self.blocks.append(Block(self.open[-1], self._paths[-1], text, min(self._plain_chars, len(text))))
             self._pieces, self._plain_chars = [], 0
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         if self.open[-1].tag == "p" and tag not in UNSEEN:
-            self.open.pop()
+            self._close()
         if self.open[-1].tag == tag and tag in SELF_ENDING:
-            self.open.pop()
+            self._close()
         parent = self.open[-1]
-        if len(self.open) > MAX_DEPTH and (parent.unseen or tag not in UNSEEN):
-            return
 
         classes = _names(attributes, "class")
         marks = ({tag} & FURNITURE) | FURNITURE_NAMES.intersection(classes + _names(attributes, "id", "role"))
@@ -135,13 +143,34 @@ class _TreeBuilder(HTMLParser):
             marks.discard("header")
         unseen = parent.unseen or tag in UNSEEN or _hidden(attributes)
         node = Node(tag, ".".join([tag, *classes[:1]]), bool(marks), unseen, parent.in_article or tag == "article")
-        parent.children.append(node)
+        self._attach(node)
+        self.parents[node] = parent
         self.open.append(node)
+        self._open_tags[tag] += 1
+        if marks and tag not in FURNITURE - {"form"}:
+            self._doubtful.append(node)
 
         # A wrapper such as <div class="with-sidebar"> or a page-wide form is no furniture if it holds the main part.
         if tag == "main" or tag == "h1" and parent.in_article:
-            for outer in self.open:
-                outer.furniture &= outer.tag in FURNITURE - {"form"}
+            while self._doubtful:
+                self._doubtful.pop().furniture = False
+
+    def _attach(self, node: Node) -> None:
+        """Hang a node into the tree. Beyond ``MAX_DEPTH``, only the outermost <main> and <article> get children."""
+        path = self._paths[-1]
+        if len(path) > MAX_DEPTH + 1:
+            *outer, innermost = (above.tag for above in path[MAX_DEPTH + 1 :])
+            if innermost not in ("article", "main") or innermost in outer:
+                path = path[:-1]
+        path[-1].children.append(node)
+        self._paths.append((*path, node))
+
+    def _close(self) -> None:
+        node = self.open.pop()
+        self._paths.pop()
+        self._open_tags[node.tag] -= 1
+        if self._doubtful and self._doubtful[-1] is node:
+            self._doubtful.pop()
 
 
 def _names(attributes: dict[str, str], *wanted: str) -> list[str]:
