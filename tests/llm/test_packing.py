@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, sample_rows, settled
 from tillbook.llm import queries
-from tillbook.llm.cutting_stock import best_pattern, cutting_plan, solve_relaxation
+from tillbook.llm.cutting_stock import best_pattern, cutting_plan, exact_plan, solve_relaxation
 from tillbook.llm.packing import assemble_sequences, pack_documents, plan_packing
 from tillbook.llm.tokenization import tokenize
 
@@ -75,6 +75,15 @@ def test_any_lengths_are_packed_tightly(spark, lengths, most_pieces):
     assert len(pieces) <= most_pieces
 
 
+@pytest.mark.parametrize(("length", "max_waste"), [(9, 0.01), (20, 1)])
+def test_short_documents_fill_their_sequences_uncut(spark, length, max_waste):
+    each = 2048 // length
+    table = spark.range(10 * each).selectExpr("id AS doc_id", f"{length}L AS doc_tokens")
+    pieces = plan_packing(table, max_waste=max_waste).toArrow().to_pylist()
+    assert filled(pieces, "sequence_id", "offset") == dict.fromkeys(range(10), each * length)
+    assert len(pieces) == 10 * each
+
+
 def test_the_query_pads_little_and_cuts_few_documents(spark, larger_sample_dir):
     ids = token_bytes(settled(sample_rows(larger_sample_dir)))
     pieces = queries.packing(spark, larger_sample_dir).toArrow().to_pylist()
@@ -111,3 +120,13 @@ def test_a_plan_holds_exactly_the_demand(demand):
         assert sum(size * count for size, count in pattern.items()) <= 40
         held.update({size: count * bins for size, count in pattern.items()})
     assert held == demand
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 160), st.integers(1, 10) | st.integers(1, 10**11)))
+def test_a_plan_of_exact_lengths_holds_exactly_the_demand(demand):
+    held = Counter()
+    for pattern, bins in exact_plan(demand, 160, 8):
+        assert sum(length * count for length, count in pattern.items()) <= 160
+        held.update({length: count * bins for length, count in pattern.items()})
+    assert held == demand

@@ -6,13 +6,54 @@ depends on the capacity alone, not on the number of items.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 # The search stops when no pattern is worth this much more than its bin, which bounds the loss to the same share.
 TOLERANCE = 1e-4
 
+# A bin with a larger share than this empty is packed again by exact lengths.
+SLACK = 0.01
+
+Plan = list[tuple[dict[int, int], int]]
+
 
-def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+def exact_plan(demand: dict[int, int], capacity: int, unit: int, slack: float = SLACK) -> Plan:
+    """Patterns of exact lengths, each with its number of bins, that together hold exactly the ``demand``.
+
+    The linear program sees lengths rounded up to whole ``unit``s, which keeps it small. Its bins are then given their
+    real lengths, and those that leave more than the share ``slack`` empty are packed again without rounding, unless
+    that takes more bins.
+    """
+    lengths: dict[int, Counter[int]] = {}
+    for length, count in demand.items():
+        lengths.setdefault(-(-length // unit), Counter())[length] = count
+
+    tight, loose, left = [], [], Counter()
+    for rounded, wanted in cutting_plan({size: stock.total() for size, stock in lengths.items()}, capacity // unit):
+        while wanted:
+            pattern, bins = {}, wanted
+            for size, count in rounded.items():
+                for length, available in sorted(lengths[size].items(), reverse=True):
+                    if taken := min(count, available):
+                        pattern[length], count, bins = taken, count - taken, min(bins, available // taken)
+            for length, count in pattern.items():
+                lengths[-(-length // unit)][length] -= count * bins
+            (tight if waste(pattern, capacity) <= slack else loose).append((pattern, bins))
+            wanted -= bins
+
+    for pattern, bins in loose:
+        left.update({length: count * bins for length, count in pattern.items()})
+    return tight + min(_fill_bins(left, capacity), loose, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def waste(pattern: dict[int, int], capacity: int) -> float:
+    """The share of a bin that a pattern leaves empty."""
+    return (capacity - sum(size * count for size, count in pattern.items())) / capacity
+
+
+def cutting_plan(demand: dict[int, int], capacity: int) -> Plan:
     """Patterns, each with its number of bins, that together hold exactly the ``demand`` for each size.
 
     The linear program's solution is rounded down. The few items that this leaves over go into its patterns once more
@@ -85,6 +126,37 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nda
     return pattern
 
 
+def _fill_bins(left: Counter[int], capacity: int) -> Plan:
+    """Open each bin with the largest item left, and add the items that fill it best."""
+    plan, left = [], Counter(dict(sorted(left.items(), reverse=True)))
+    while left:
+        largest = next(iter(left))
+        pattern = Counter([largest])
+        pattern += _fullest(left - pattern, capacity - largest)
+        bins = min(left[size] // count for size, count in pattern.items())
+        left -= Counter({size: count * bins for size, count in pattern.items()})
+        plan.append((dict(pattern), bins))
+    return plan
+
+
+def _fullest(available: Counter[int], room: int) -> Counter[int]:
+    """The items with the greatest sum within ``room``, earlier ones first. Bit n of a set of sums stands for n."""
+    items, sums, within = [], [1], (2 << room) - 1
+    for size, count in available.items():
+        if sums[-1] >> room:
+            break
+        for _ in range(min(count, room // size)):
+            items.append(size)
+            sums.append((sums[-1] | sums[-1] << size) & within)
+
+    chosen, total = Counter(), sums.pop().bit_length() - 1
+    for size, without in zip(reversed(items), reversed(sums)):
+        if not without >> total & 1:
+            chosen[size] += 1
+            total -= size
+    return chosen
+
+
 def _first_fit(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
     pattern, room = np.zeros(len(sizes), np.int64), capacity
     for index in np.flatnonzero(available)[::-1]:

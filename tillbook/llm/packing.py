@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import literal_table, store
-from tillbook.llm.cutting_stock import cutting_plan
+from tillbook.llm.cutting_stock import SLACK, exact_plan, waste
 from tillbook.llm.tokenization import ID_TYPE, tokenize
 from tillbook.operators.ordered import scan_in_order
 from tillbook.session import preferring
@@ -55,9 +55,10 @@ def plan_packing(
     Returns ``doc_id``, the piece's ``start`` and ``length`` in its document, and its ``sequence_id`` and ``offset``.
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold at most ``sequence_tokens``.
 
-    Patterns count in whole units of ``unit_tokens``. One that would leave more than the share ``max_waste`` of its
-    units empty is not used; its remainders are laid end to end and cut where the sequences end. With a
-    ``max_waste`` of 1, no document that fits a sequence is ever cut. Documents of equal length are ranked by id.
+    Patterns are first sought in whole units of ``unit_tokens``, and those that this leaves loose again in tokens. One
+    that would still leave more than the share ``max_waste`` of its tokens empty is not used; its remainders are laid
+    end to end and cut where the sequences end. With a ``max_waste`` of 1, no document that fits a sequence is ever cut.
+    Documents of equal length are ranked by id.
     """
     if sequence_tokens % unit_tokens:
         raise ValueError("sequence_tokens must be a multiple of unit_tokens.")
@@ -66,14 +67,13 @@ def plan_packing(
         "doc_id",
         (F.col("doc_tokens") - remainder).alias("start"),
         remainder.alias("length"),
-        F.ceil(remainder / unit_tokens).alias("size"),
+        remainder.alias("size"),
     )
-    capacity = sequence_tokens // unit_tokens
     histogram = dict(remainders.groupBy("size").count().collect())
     plan = [
         (pattern, bins)
-        for pattern, bins in cutting_plan(histogram, capacity)
-        if sum(size * count for size, count in pattern.items()) >= (1 - max_waste) * capacity
+        for pattern, bins in exact_plan(histogram, sequence_tokens, unit_tokens, min(max_waste, SLACK))
+        if waste(pattern, sequence_tokens) <= max_waste
     ]
     assigned = store(_assign(remainders, histogram, plan))
 
