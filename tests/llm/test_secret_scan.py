@@ -72,3 +72,17 @@ def test_the_query_lists_spans_that_point_at_their_secrets(spark, larger_sample_
         assert row["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] + row["n_random"] == len(spans)
         assert all(set(text[int(start) : int(end)]) <= set(HEX) for kind, start, end in spans if kind == "hex")
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        f'\U0001f600 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"AKIA{'X' * 16}TOKEN=abcdef": "access:0:25,assign:20:32",
+        "passwd=short api_key: abc123": "assign:13:28",
+        None: "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_scan(spark, str(tmp_path)))
+    for doc_id, base in enumerate(expected.values()):
+        assert found[doc_id]["spans"] == base
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()

@@ -137,10 +137,17 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, their numbers by kind, and the digest of those of known shape."""
+    """Each document's secrets as kind:start:end, their numbers by kind, and the digest of those of known shape.
+
+    Each is listed as its whole match, so an assignment starts at its keyword.
+    """
+
+    def whole_match(span: Column, place: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"].alias("start"), place.alias("place"), label.alias("label"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, whole_match))["label"], ",")
 
     def number(kind: str) -> Column:
         return _count(F.filter("spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")

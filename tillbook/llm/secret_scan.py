@@ -60,9 +60,14 @@ _WORDS_AND_NUMBERS = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]*(?:[+/_=-]|$)
 _NAME_PART_CHARS = 3.5
 _MIN_DIFFERENT_CHARS = 8
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chars_per_token": pa.float64()})
-)
+_SPAN = {
+    "kind": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "chars_per_token": pa.float64(),
+    "match_start": pa.int64(),
+}
+_SPANS = pa.list_(pa.struct(_SPAN))
 _PORTION_BYTES = 4_000_000
 
 
@@ -78,6 +83,7 @@ def scan_secrets(
     Returns the ``doc_id`` and its ``spans``, ordered by start and then by kind: those of ``SHAPES``, then "random".
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and its ``chars_per_token`` under
     the tiktoken rank file at ``vocabulary_path``. Spans of one kind never overlap; spans of different kinds may.
+    ``match_start`` is where the whole match begins: at the keyword of an assignment, and otherwise at ``start``.
 
     A run of ``min_chars`` or more base64 characters is random if it has at most ``max_chars_per_token``, unless it
     is a known form of digest or id, reads like an identifier, or lies inside a secret of known shape.
@@ -94,8 +100,8 @@ def scan_secrets(
             spans = [_spans(text, encoding, long_run, max_chars_per_token) for text in portion["text"].to_pylist()]
             yield pa.record_batch({"doc_id": portion["doc_id"], "spans": pa.array(spans, _SPANS)})
 
-    columns = "doc_id long, spans array<struct<kind string, start long, end long, chars_per_token double>>"
-    return documents.select(*id_and_text()).mapInArrow(scan, columns)
+    span = "kind string, start long, end long, chars_per_token double, match_start long"
+    return documents.select(*id_and_text()).mapInArrow(scan, f"doc_id long, spans array<struct<{span}>>")
 
 
 def redact(text: Column, spans: Column, replacement: str = "[REDACTED]") -> Column:
@@ -118,23 +124,24 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
 
 def _spans(
     text: str, encoding: tiktoken.Encoding, long_run: re.Pattern, max_chars_per_token: float
-) -> list[tuple[str, int, int, float]]:
-    def measured(kind: str, start: int, end: int) -> tuple[str, int, int, float]:
-        return kind, start, end, (end - start) / len(encoding.encode_ordinary(text[start:end]))
+) -> list[tuple[str, int, int, float, int]]:
+    def chars_per_token(secret: str) -> float:
+        return len(secret) / len(encoding.encode_ordinary(secret))
 
     spans, explained = [], bytearray(len(text))
     for kind, (pattern, group, least) in SHAPES.items():
-        for start, end in (match.span(group) for match in pattern.finditer(text)):
+        for match in pattern.finditer(text):
+            start, end = match.span(group)
             if end - start >= least:
-                spans.append(measured(kind, start, end))
+                spans.append((kind, start, end, chars_per_token(match[group]), match.start()))
                 explained[start:end] = b"\x01" * (end - start)
 
     for run in long_run.finditer(text):
         unexplained = explained.find(0, *run.span()) >= 0
         if unexplained and not all(map(_is_identifier, long_run.findall(_PUBLIC.sub(" ", run[0])))):
-            span = measured(RANDOM, *run.span())
-            if span[-1] <= max_chars_per_token:
-                spans.append(span)
+            efficiency = chars_per_token(run[0])
+            if efficiency <= max_chars_per_token:
+                spans.append((RANDOM, *run.span(), efficiency, run.start()))
     return sorted(spans, key=lambda span: span[1])
 
 
