@@ -37,3 +37,13 @@ def test_a_table_ten_times_as_large_costs_no_more_rows(spark, tmp_path):
         return scan.metrics().apply("numOutputRows").value()
 
     assert rows_scanned(40) == rows_scanned(4) <= 20_000
+
+
+def test_a_lookup_by_text_finds_exactly_the_wanted_keys(spark):
+    def texts(*values):
+        return spark.createDataFrame([(value,) for value in values], "email string")
+
+    # The addresses are made up for the test.
+    stored = texts("a@shop.example", "A@shop.example", "7", "007", "", None)
+    wanted = texts("a@shop.example", "007", None)
+    assert_same_rows(look_up(stored, wanted, "email"), [("a@shop.example",), ("007",)])

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_RANGES = 16
 
@@ -19,10 +20,13 @@ _POOL_BITS = 8
 
 
 def in_key_ranges(wanted: DataFrame, key: str) -> Column:
-    """A condition on the integer column ``key`` that holds for all its values in ``wanted``, and for few others.
+    """A condition on the column ``key`` that holds for all its values in ``wanted``, and for few other integers.
 
     It consists of at most ``MAX_RANGES`` ranges, which leave out the widest gaps between the keys. Nulls never meet it.
+    Keys of other types, such as email addresses, don't rise with time, so none of their values is ruled out.
     """
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        return F.isnotnull(key)
     shift = f"CAST(greatest(log2(abs(CAST(`{key}` AS DOUBLE)) + 1) - {_POOL_BITS}, 0) AS INT)"
     pooled = wanted.where(F.isnotnull(key)).groupBy(F.expr(shift), F.expr(f"shiftright(`{key}`, {shift})"))
     pools = pooled.agg(F.min(key).alias("low"), F.max(key).alias("high"))
