@@ -12,7 +12,7 @@ from tests import one_by_one
 from tests.support import add_file, assert_same_rows, customer, input_rows, line, order, product, rows_of, sorted_rows
 from tillbook import Warehouse
 from tillbook.jobs.constraints import ConstraintViolation, insert_rows
-from tillbook.jobs.loading import load_tables
+from tillbook.jobs.loading import load_tables, totals_follow_lines
 from tillbook.plans import quality
 from tillbook.schema import INPUT_SCHEMAS, STORED_TABLES
 from tillbook.sources.csv_lines import parse_lines
@@ -134,3 +134,13 @@ def test_stored_constraints_name_exactly_what_is_wrong(spark, shop):
         "chk_products_margin": 1,
         "products.product_id unique": 2,
     }
+
+
+def test_totals_follow_the_lines_of_a_newly_imported_customer(spark, shop):
+    imports = [
+        (1, "customers", "2,Bo,bo@shop.example,,Northam,Uplands,2026-01-01"),
+        (2, "order_headers", "7,2,2026-01-15,PLACED,WEB,1.00"),
+        (3, "order_items", "1,7,1,3,10.00,0"),
+    ]
+    totals = totals_follow_lines(spark, shop(customers=[customer(1)], products=[product(1)], import_rows=imports))
+    assert_same_rows(totals, [("load", 7, Decimal("1.00"), 1, Decimal("30.00"))])
