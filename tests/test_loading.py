@@ -144,3 +144,10 @@ def test_totals_follow_the_lines_of_a_newly_imported_customer(spark, shop):
     ]
     totals = totals_follow_lines(spark, shop(customers=[customer(1)], products=[product(1)], import_rows=imports))
     assert_same_rows(totals, [("load", 7, Decimal("1.00"), 1, Decimal("30.00"))])
+
+
+def test_an_imported_email_must_differ_from_stored_and_earlier_ones(spark, shop):
+    emails = {2: "c1@shop.example", 3: "bo@shop.example", 4: "bo@shop.example"}
+    imports = [(row, "customers", f"{row},Bo,{email},,Northam,Uplands,2026-01-01") for row, email in emails.items()]
+    outcomes = load_tables(spark, shop(customers=[customer(1)], import_rows=imports))
+    assert_same_rows(outcomes.select("row_id", "outcome"), [(2, "DUPLICATE"), (3, "LOADED"), (4, "DUPLICATE")])
