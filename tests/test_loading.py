@@ -151,3 +151,14 @@ def test_an_imported_email_must_differ_from_stored_and_earlier_ones(spark, shop)
     imports = [(row, "customers", f"{row},Bo,{email},,Northam,Uplands,2026-01-01") for row, email in emails.items()]
     outcomes = load_tables(spark, shop(customers=[customer(1)], import_rows=imports))
     assert_same_rows(outcomes.select("row_id", "outcome"), [(2, "DUPLICATE"), (3, "LOADED"), (4, "DUPLICATE")])
+
+
+def test_totals_skip_the_order_of_a_customer_refused_for_their_email(spark, shop):
+    imports = [
+        (1, "customers", "2,Bo,c1@shop.example,,Northam,Uplands,2026-01-01"),
+        (2, "order_headers", "7,2,2026-01-15,PLACED,WEB,1.00"),
+        (3, "order_items", "1,7,1,3,10.00,0"),
+        (4, "order_items", "2,1,1,2,10.00,0"),
+    ]
+    folder = shop(customers=[customer(1)], products=[product(1)], order_headers=[order(1)], import_rows=imports)
+    assert_same_rows(totals_follow_lines(spark, folder), [("load", 1, Decimal("10.00"), 1, Decimal("20.00"))])
