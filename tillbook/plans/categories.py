@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import discount_sum, line_cost, value_sum
 from tillbook.functions.money import BASIS_POINTS, money, money_or_zero, money_sum, percent, ratio
+from tillbook.operators.task_sizes import in_bounded_tasks
 from tillbook.plans import facts
 from tillbook.sources.tables import Source
 from tillbook.sources.warehouse import open_tables
@@ -80,9 +81,9 @@ def revenue_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     # An order counts in each of its categories but once in a subtotal, so one category stands in for it there.
     stands_for_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    lines = facts.catalogued_lines(tables).join(facts.completed_orders(tables), "order_id")
     details = (
-        facts.catalogued_lines(tables)
-        .join(facts.completed_orders(tables), "order_id")
+        in_bounded_tasks(lines, tables.order_items.count(), "order_id")
         .groupBy("order_id", F.year("order_date").alias("year"), "category")
         .agg(value_sum().alias("revenue"))
         .withColumn("stands_for_order", stands_for_order)
