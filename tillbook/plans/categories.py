@@ -40,8 +40,9 @@ def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units, revenue, cost of goods and gross margin per category."""
     tables = open_tables(spark, source)
     revenue, cost = value_sum(), money_sum(line_cost())
+    lines = facts.in_completed_orders(facts.catalogued_lines(tables), tables)
     return (
-        facts.in_completed_orders(facts.catalogued_lines(tables), tables)
+        in_bounded_tasks(lines, tables.order_items.count(), "order_id", "category")
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("orders"),
