@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.combine import run_together
 from tillbook.operators.itemsets import Baskets
 from tillbook.operators.ranking import number_rows
+from tillbook.operators.task_sizes import in_bounded_tasks
 from tillbook.plans import facts
 from tillbook.sources.scratch import stage
 from tillbook.sources.tables import Source
@@ -67,10 +68,14 @@ def _recommend(owned: DataFrame, charts: DataFrame, neighbours: DataFrame, per_c
     similar = history.join(neighbours, "product_id").select(
         "customer_id", F.col("neighbour").alias("product_id"), F.expr("affinity div products_owned").alias("affinity")
     )
+    candidates = similar.unionByName(_best_sellers(history, sizes, charts, per_customer), allowMissingColumns=True)
+    candidates = candidates.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    # Each rule makes one suggestion to each buyer of its product.
+    suggestions = neighbours.agg(F.zeroifnull(F.sum("buyers"))).first()[0]
+    row_count = suggestions + per_customer * sizes.count() + owned.count()
     best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.col("affinity") + F.col("prior")), "product_id")
     return (
-        similar.unionByName(_best_sellers(history, sizes, charts, per_customer), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        in_bounded_tasks(candidates, row_count, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
@@ -102,7 +107,7 @@ def _neighbours(purchases: DataFrame, products: DataFrame, min_shared: int, min_
         pairs.select(both_ways, "together")
         .join(products, "product_id")
         .where(F.col("together") / tries >= min_confidence)
-        .select("product_id", "neighbour", _chance(F.col("together"), tries).alias("affinity"))
+        .select("product_id", "buyers", "neighbour", _chance(F.col("together"), tries).alias("affinity"))
     )
 
 
