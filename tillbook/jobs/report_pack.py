@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.combine import run_together, union_all
+from tillbook.operators.task_sizes import in_bounded_tasks
 from tillbook.plans import customers, facts, products, reports, rfm, views
 from tillbook.schema import ANALYSIS_DATE
 from tillbook.sources.csv_reports import read_report, write_report
@@ -97,16 +98,28 @@ def export_report(warehouse: Warehouse, name: str, build: Report) -> DataFrame:
 
 @contextmanager
 def shared_facts(warehouse: Warehouse) -> Iterator[None]:
-    """Cache the three fact tables that several reports are built on, so their joins run once for the whole pack."""
+    """Cache the facts that several reports are built on, so their joins run once for the whole pack.
 
-    def cache(build: Callable[[Tables], DataFrame]) -> None:
-        # A table that is missing or unreadable is left for the reports that need it to raise.
-        with suppress(PySparkException, Py4JJavaError):
-            rows = build(warehouse).persist()
+    Lines, orders and payments are first dealt to the same tasks by order, so nothing per order shuffles them again.
+    """
+    # A table that is missing or unreadable is left for the reports that need it to raise.
+    if_readable = partial(suppress, PySparkException, Py4JJavaError)
+    line_count = 0
+    with if_readable():
+        line_count = warehouse.order_items.count()
+
+    def cache(build: Callable[[Tables], DataFrame], *key: str) -> None:
+        with if_readable():
+            rows = build(warehouse)
+            rows = (in_bounded_tasks(rows, line_count, *key) if key else rows).persist()
             cached.callback(rows.unpersist)
             rows.count()
+            warehouse.shared[build] = rows
 
     with ExitStack() as cached:
-        shared = (facts.order_facts, facts.product_facts, facts.customer_facts)
-        run_together(warehouse.spark, *[partial(cache, build) for build in shared])
+        cached.callback(warehouse.shared.clear)
+        sources = (facts.costed_lines, facts.known_orders, facts.payment_amounts)
+        run_together(warehouse.spark, *[partial(cache, build, "order_id") for build in sources])
+        totals = (facts.order_facts, facts.product_facts, facts.customer_facts)
+        run_together(warehouse.spark, *[partial(cache, build) for build in totals])
         yield

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,16 @@ from tillbook.functions.money import money, money_or_zero, money_per, money_sum,
 from tillbook.sources.tables import Tables
 
 
+def _shareable(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    """Have a fact come from ``Tables.shared`` while it is there."""
+
+    @wraps(build)
+    def fact(tables: Tables) -> DataFrame:
+        return tables.shared[fact] if fact in tables.shared else build(tables)
+
+    return fact
+
+
 def share_of_total(column: str, places: int = 1) -> Column:
     """A row's percentage of the column's total. Only for results with a handful of rows."""
     return percent(column, F.sum(column).over(Window.partitionBy()), places)
@@ -49,6 +61,12 @@ def of_known_customers(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(tables.customers, "customer_id", "left_semi")
 
 
+@_shareable
+def known_orders(tables: Tables) -> DataFrame:
+    """The headers of known customers."""
+    return of_known_customers(tables.order_headers, tables)
+
+
 def with_customer(orders: DataFrame, tables: Tables) -> DataFrame:
     """The orders of known customers, with ``customer_name``, ``city`` and ``state``."""
     customers = tables.customers.select("customer_id", F.col("name").alias("customer_name"), "city", "state")
@@ -64,6 +82,18 @@ def catalogued_lines(tables: Tables) -> DataFrame:
     return tables.order_items.join(tables.products, "product_id")
 
 
+@_shareable
+def costed_lines(tables: Tables) -> DataFrame:
+    """``catalogued_lines`` with only what totals need: the line's amounts and the product's category and cost."""
+    return catalogued_lines(tables).drop("order_item_id", "product_name", "price", "stock", "is_active")
+
+
+@_shareable
+def payment_amounts(tables: Tables) -> DataFrame:
+    """The payments with only what ``payment_totals`` per order need."""
+    return tables.payments.select("order_id", "amount", "payment_status")
+
+
 def in_completed_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     """The lines that count as revenue."""
     return lines.join(completed_orders(tables), "order_id", "left_semi")
@@ -72,7 +102,7 @@ def in_completed_orders(lines: DataFrame, tables: Tables) -> DataFrame:
 def with_line_costs(orders: DataFrame, tables: Tables) -> DataFrame:
     """The orders that have a line with a known product, with those lines' count, units and cost, and the profit."""
     lines = (
-        catalogued_lines(tables)
+        costed_lines(tables)
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), money_sum(line_cost()).alias("cost"))
     )
@@ -81,22 +111,31 @@ def with_line_costs(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def with_payments(orders: DataFrame, tables: Tables) -> DataFrame:
     """The orders with their ``payment_outcome``. Payments are summed per order first, so no order is multiplied."""
-    payments = tables.payments.groupBy("order_id").agg(*payment_totals())
+    payments = payment_amounts(tables).groupBy("order_id").agg(*payment_totals())
     return orders.join(payments, "order_id", "left").select(*orders.columns, *payment_outcome())
 
 
+@_shareable
 def order_facts(tables: Tables) -> DataFrame:
     """One row per order that has a known customer and a line with a known product."""
-    return with_line_costs(of_known_customers(tables.order_headers, tables), tables)
+    return with_line_costs(known_orders(tables), tables)
+
+
+def some_order_facts(tables: Tables, condition: Column) -> DataFrame:
+    """The ``order_facts`` whose headers meet a condition. Those of other orders are not worked out for this."""
+    if order_facts in tables.shared:
+        return order_facts(tables).where(condition)
+    return order_facts(narrowed_to(tables.order_headers.where(condition), tables))
 
 
+@_shareable
 def product_facts(tables: Tables) -> DataFrame:
     """One row per product with its completed sales to known customers, summed from rounded lines."""
     # A second distinct count would make Spark copy every line, so an order is counted by its first line instead.
     place_in_order = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy("quantity"))
     sales = (
-        catalogued_lines(tables)
-        .join(of_known_customers(completed_orders(tables), tables), "order_id")
+        costed_lines(tables)
+        .join(known_orders(tables).where(is_completed()), "order_id")
         .withColumn("place_in_order", place_in_order)
         .groupBy("product_id")
         .agg(
@@ -121,11 +160,14 @@ def product_facts(tables: Tables) -> DataFrame:
     )
 
 
+@_shareable
 def customer_facts(tables: Tables) -> DataFrame:
     """One row per customer with their orders that have a line with a known product."""
     completed_on = F.when(is_completed(), F.col("order_date"))
+    # The last join leaves out unknown customers, so it makes no difference whether their orders are among these.
+    orders = tables.shared.get(known_orders, tables.order_headers)
     history = (
-        tables.order_headers.join(catalogued_lines(tables).select("order_id").distinct(), "order_id", "left_semi")
+        orders.join(costed_lines(tables).select("order_id").distinct(), "order_id", "left_semi")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -192,8 +192,8 @@ def loss_analysis(spark: SparkSession, source: Source) -> DataFrame:
     cancelled, returned = F.col("status") == "CANCELLED", F.col("status") == "RETURNED"
     lost_value = money_sum("value", where=cancelled | returned)
     return (
-        facts.catalogued_lines(tables)
-        .join(facts.of_known_customers(tables.order_headers, tables), "order_id")
+        facts.costed_lines(tables)
+        .join(facts.known_orders(tables), "order_id")
         # Only lost orders are counted one by one; all the others collapse before the shuffle.
         .groupBy("category", "status", F.when(cancelled | returned, F.col("order_id")))
         .agg(money_sum(line_total()).alias("value"))
@@ -215,7 +215,7 @@ def recent_90_days(spark: SparkSession, source: Source, *, as_of: date = ANALYSI
     tables, start = open_tables(spark, source), as_of - RECENT_PERIOD
     is_current = (F.col("order_date") >= start) & F.col("status").isin("PLACED", "SHIPPED", "COMPLETED")
     return (
-        facts.order_facts(facts.narrowed_to(tables.order_headers.where(is_current), tables))
+        facts.some_order_facts(tables, is_current)
         .agg(
             *orders_and_revenue(),
             F.count_distinct("customer_id").alias("active_customers"),
@@ -236,9 +236,9 @@ def recent_90_days(spark: SparkSession, source: Source, *, as_of: date = ANALYSI
 def reorder_alert(spark: SparkSession, source: Source, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
     """How many weeks each active product's stock lasts at its recent rate of sale, most urgent first."""
     tables = open_tables(spark, source)
-    recent_orders = facts.completed_orders(tables).where(F.col("order_date") >= as_of - RECENT_PERIOD)
+    recent_orders = facts.known_orders(tables).where(is_completed() & (F.col("order_date") >= as_of - RECENT_PERIOD))
     demand = (
-        tables.order_items.join(facts.of_known_customers(recent_orders, tables), "order_id", "left_semi")
+        tables.order_items.join(recent_orders, "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )

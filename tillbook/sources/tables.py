@@ -13,11 +13,13 @@ class Tables:
     """Gives each input table as an attribute, such as ``tables.order_headers``.
 
     ``read`` turns a table's name into a DataFrame with the declared columns, so ``Tables(spark.table)`` runs the
-    queries on a catalogue and ``Tables(frames.get)`` on a dictionary of DataFrames.
+    queries on a catalogue and ``Tables(frames.get)`` on a dictionary of DataFrames. ``shared`` has the facts that a job
+    holds ready for several queries, by the function that would otherwise build them.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self.read = read
+        self.shared: dict[Callable[[Tables], DataFrame], DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
