@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan
-from tillbook import Tables
+from tillbook import Tables, Warehouse
 from tillbook.operators.ordered import MAX_SLICES, scan_in_order
+from tillbook.plans import feeds
 from tillbook.registry import find_queries
 from tillbook.session import SPLIT_HOT_KEYS
 
@@ -160,3 +161,10 @@ def test_a_session_keeps_its_own_choice_about_hot_keys(plain_session):
     plain_session.conf.set(setting, "false")
     QUERIES["category_margin"](plain_session, lopsided_shop(plain_session))
     assert plain_session.conf.get(setting) == "false"
+
+
+@pytest.mark.parametrize("feed", ["status_updates", "item_changes", "price_changes"])
+def test_the_rows_looked_up_for_a_feed_are_not_broadcast(spark, awkward_dir, feed):
+    tables = Warehouse(spark, awkward_dir)
+    screened = getattr(feeds, f"screen_{feed}")(tables.read(feed), tables)
+    assert "Broadcast" not in executed_plan(screened)
